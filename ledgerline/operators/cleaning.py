@@ -27,6 +27,8 @@ The checks that make a cleaning job fail are in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,7 @@ from ledgerline.functions.columns import (
     parse_timestamp,
 )
 from ledgerline.operators.dedup import drop_exact, keep_first
+from ledgerline.sources.raw import FILE_ORDER
 from ledgerline.sources.schemas import RAW_SCHEMAS, RAW_TIMESTAMPS
 
 UNKNOWN_CATEGORY = "unknown"
@@ -47,13 +50,13 @@ def _columns(table: str) -> list[str]:
     return RAW_SCHEMAS[table].fieldNames()
 
 
-def clean_orders(raw: DataFrame, keep_flag: bool = False) -> DataFrame:
+def clean_orders(raw: DataFrame, keep_flag: bool = False, order_by: Sequence[str] = FILE_ORDER) -> DataFrame:
     """First row per order, normalised status, parsed times, impossible deliveries blanked.
 
     With ``keep_flag`` the result also carries ``_delivery_blanked``, true
     where a delivery time was set to NULL, for reporting.
     """
-    first = keep_first(raw, ["order_id"])
+    first = keep_first(raw, ["order_id"], order_by)
     stamps = RAW_TIMESTAMPS["order_headers"]
     parsed = first.select(
         "order_id",
@@ -70,9 +73,9 @@ def clean_orders(raw: DataFrame, keep_flag: bool = False) -> DataFrame:
     return out.select(*cols)
 
 
-def clean_order_items(raw: DataFrame) -> DataFrame:
+def clean_order_items(raw: DataFrame, order_by: Sequence[str] = FILE_ORDER) -> DataFrame:
     """First row per item key, parsed shipping limit, gross value added."""
-    first = keep_first(raw, ["order_id", "order_item_id"])
+    first = keep_first(raw, ["order_id", "order_item_id"], order_by)
     return first.select(
         "order_id",
         "order_item_id",
@@ -85,17 +88,17 @@ def clean_order_items(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
+def clean_products(raw: DataFrame, order_by: Sequence[str] = FILE_ORDER) -> DataFrame:
     """First row per product; category trimmed, lower-cased, NULL as 'unknown'."""
-    first = keep_first(raw, ["product_id"])
+    first = keep_first(raw, ["product_id"], order_by)
     category = F.coalesce(normalize_lower("product_category_name"), F.lit(UNKNOWN_CATEGORY))
     return first.select(
         *[category.alias(c) if c == "product_category_name" else F.col(c) for c in _columns("products")]
     )
 
 
-def clean_reviews(raw: DataFrame) -> DataFrame:
-    """Parsed dates, empty comments as '', exact repeats dropped."""
+def prepare_reviews(raw: DataFrame) -> DataFrame:
+    """Row-wise review cleaning: parsed dates and empty comments as ''."""
     stamps = RAW_TIMESTAMPS["order_reviews"]
     filled = {"review_comment_title", "review_comment_message"}
 
@@ -106,12 +109,18 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
             return F.coalesce(F.col(c), F.lit("")).alias(c)
         return F.col(c)
 
-    cols = _columns("order_reviews")
-    return drop_exact(raw.select(*[convert(c) for c in cols]), cols)
+    return raw.select(*[convert(c) for c in _columns("order_reviews")])
+
+
+def clean_reviews(raw: DataFrame) -> DataFrame:
+    """Parsed dates, empty comments as '', exact repeats dropped."""
+    return drop_exact(prepare_reviews(raw), _columns("order_reviews"))
 
 
-def _clean_places(raw: DataFrame, table: str, key: str, city: str, state: str) -> DataFrame:
-    first = keep_first(raw, [key])
+def _clean_places(
+    raw: DataFrame, table: str, key: str, city: str, state: str, order_by: Sequence[str]
+) -> DataFrame:
+    first = keep_first(raw, [key], order_by)
 
     def convert(c: str):
         if c == city:
@@ -123,14 +132,14 @@ def _clean_places(raw: DataFrame, table: str, key: str, city: str, state: str) -
     return first.select(*[convert(c) for c in _columns(table)])
 
 
-def clean_sellers(raw: DataFrame) -> DataFrame:
+def clean_sellers(raw: DataFrame, order_by: Sequence[str] = FILE_ORDER) -> DataFrame:
     """First row per seller; city trimmed and lower-cased, state trimmed and upper-cased."""
-    return _clean_places(raw, "sellers", "seller_id", "seller_city", "seller_state")
+    return _clean_places(raw, "sellers", "seller_id", "seller_city", "seller_state", order_by)
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
+def clean_customers(raw: DataFrame, order_by: Sequence[str] = FILE_ORDER) -> DataFrame:
     """First row per customer id; same text rules as sellers."""
-    return _clean_places(raw, "buyers", "customer_id", "customer_city", "customer_state")
+    return _clean_places(raw, "buyers", "customer_id", "customer_city", "customer_state", order_by)
 
 
 def clean_translation(raw: DataFrame) -> DataFrame:

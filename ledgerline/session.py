@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -62,3 +62,17 @@ def scratch_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A folder under the scratch root that no earlier run has used."""
     return f"{scratch_root(spark)}/ledgerline/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint folder and continue from there.
+
+    Used where a plan is read several times (quantile edges, then scoring):
+    the reliable checkpoint cuts the lineage, and a lost executor costs a
+    re-read of the checkpoint files rather than a recomputation from the raw
+    tables.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_root(spark) + "/ledgerline/checkpoints")
+    return df.checkpoint(eager=True)

@@ -48,16 +48,20 @@ def create_schema(spark: SparkSession, database: str = DEFAULT_DATABASE, locatio
     replaces them.
     """
     location = location or default_location(spark, database)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for table, _ in WAREHOUSE_SOURCES:
-        schema = WAREHOUSE_SCHEMAS[table]
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
-        spark.sql(
-            f"CREATE TABLE `{database}`.`{table}` ({_ddl(schema)}) USING parquet LOCATION '{location}/{table}'"
-        )
+        create_table(spark, database, table, location)
     return location
 
 
+def create_table(spark: SparkSession, database: str, table: str, location: str) -> str:
+    """Drop and recreate one typed table at ``location/table``; returns its qualified name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    name = f"`{database}`.`{table}`"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({_ddl(WAREHOUSE_SCHEMAS[table])}) USING parquet LOCATION '{location}/{table}'")
+    return name
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select and cast ``df``'s columns by name into the table's declared order and types."""
     schema = WAREHOUSE_SCHEMAS[table]
