@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from ledgerline.sources.raw import MissingTableError
 
@@ -37,13 +37,19 @@ WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
+# A quoted empty field ("") is an empty string and an unquoted empty field is
+# NULL. The CSV reader compares every field with its NULL token after
+# unquoting, so an empty string would come back as NULL; it is read as this
+# marker instead and turned back into '' afterwards.
+EMPTY_MARKER = "\u0000empty\u0000"
+
 READ_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
@@ -71,7 +77,7 @@ def export_csv(df: DataFrame, path: str) -> int:
 def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """Read headered CSV with a declared schema; raise ``MissingTableError`` if absent."""
     try:
-        return (
+        df = (
             spark.read.schema(schema)
             .options(**READ_OPTIONS)
             .option("multiLine", "true" if multi_line else "false")
@@ -79,6 +85,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: boo
         )
     except AnalysisException as exc:
         raise MissingTableError(f"CSV input not found at {path}") from exc
+    return df.select(
+        *[
+            F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
