@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -158,22 +159,40 @@ def review_by_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.review_by_delivery_delay(m.orders, m.reviews)
 
 
-DASHBOARD_FILES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "orders_fact.csv": orders_fact,
-    "monthly_revenue.csv": monthly_revenue,
-    "revenue_by_state.csv": revenue_by_state,
-    "revenue_by_category.csv": revenue_by_category,
-    "delivery_review_summary.csv": delivery_review_summary,
-    "kpi_summary.csv": kpi_summary,
-}
+DASHBOARD_FILES = (
+    "orders_fact.csv",
+    "monthly_revenue.csv",
+    "revenue_by_state.csv",
+    "revenue_by_category.csv",
+    "delivery_review_summary.csv",
+    "kpi_summary.csv",
+)
 
 
 def dashboard_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the six dashboard tables as headered CSV and report rows per file."""
+    """Write the six dashboard tables as headered CSV and report rows per file.
+
+    The six files are independent Spark jobs, submitted together from a
+    small thread pool so that their stages share the cluster instead of
+    running one after another.
+    """
     folder = out_dir or new_run_folder(spark, "dashboard_export")
-    written = [
-        (name, csv_io.export_csv(job(spark, data_dir), f"{folder}/{name}")) for name, job in DASHBOARD_FILES.items()
-    ]
+    m = Marketplace(spark, data_dir)
+    tables = {
+        "orders_fact.csv": dashboard.orders_fact(
+            m.orders, m.customers, m.items, m.products, m.translation, m.sellers, m.reviews
+        ),
+        "monthly_revenue.csv": dashboard.monthly_revenue(m.orders, m.customers, m.items),
+        "revenue_by_state.csv": dashboard.revenue_by_state(m.orders, m.customers, m.items),
+        "revenue_by_category.csv": dashboard.revenue_by_category(
+            m.orders, m.items, m.products, m.translation, m.reviews
+        ),
+        "delivery_review_summary.csv": dashboard.delivery_review_summary(m.orders, m.items, m.reviews),
+        "kpi_summary.csv": dashboard.kpi_summary(m.orders, m.customers, m.items, m.reviews),
+    }
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        counts = {name: pool.submit(csv_io.export_csv, df, f"{folder}/{name}") for name, df in tables.items()}
+        written = [(name, counts[name].result()) for name in DASHBOARD_FILES]
     log.info("dashboard tables written to %s: %s", folder, written)
     return spark.createDataFrame(written, "file_name string, rows bigint")
 

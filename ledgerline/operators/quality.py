@@ -11,11 +11,13 @@ one plan rather than nine driver-side loops over data.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import TIMESTAMP_TEXT, parse_timestamp
+from ledgerline.operators.quantiles import interpolated_quantiles_many
 from ledgerline.sources.schemas import (
     ID_COLUMNS,
     ID_MAX_LENGTH,
@@ -160,6 +162,41 @@ def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:
     )
 
 
+def describe_numeric(df: DataFrame, columns: Sequence[str], places: int = 2) -> DataFrame:
+    """Per column: count, mean, sample deviation, min, interpolated quartiles and max.
+
+    Quartiles are linearly interpolated at position ``q·(n-1)`` of the sorted
+    values (``summary()`` would return data values instead) and come from the
+    distributed order statistics of ``ledgerline.operators.quantiles``.
+    Statistics are rounded to ``places`` decimals, ties to even.
+    """
+    quartiles = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
+    q = interpolated_quantiles_many(df, {c: quartiles for c in columns})
+    frames = []
+    for name in columns:
+        c = F.col(name).cast("double")
+        stats = df.agg(
+            F.count(c).alias("count"),
+            F.avg(c).alias("mean"),
+            F.stddev_samp(c).alias("std"),
+            F.min(c).alias("min"),
+            F.max(c).alias("max"),
+        )
+        frames.append(
+            stats.select(
+                F.lit(name).alias("metric"),
+                "count",
+                *[F.bround(F.col(k), places).alias(k) for k in ("mean", "std", "min")],
+                *[
+                    F.bround(F.lit(q[name][f]).cast("double"), places).alias(f"p{int(f * 100)}")
+                    for f in quartiles
+                ],
+                F.bround(F.col("max"), places).alias("max"),
+            )
+        )
+    return _union(frames)
+
+
 # Checks ---------------------------------------------------------------------
 
 
@@ -258,6 +295,7 @@ __all__ = [
     "column_type_violations",
     "combine_reports",
     "dedup_audit",
+    "describe_numeric",
     "enforce",
     "foreign_key_orphans",
     "null_profile",

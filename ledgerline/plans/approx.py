@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import fractional_days, month_start
 from ledgerline.plans.dashboard import DEFAULT_WINDOW, AnalysisWindow
-from ledgerline.plans.scope import order_totals
 
 # Relative standard deviation of the distinct-count sketches; estimates stay
 # well within 5% of the exact counts.
@@ -30,9 +29,9 @@ def monthly_customers_approx(
     orders: DataFrame, customers: DataFrame, items: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Approximate distinct orders and persons per purchase month of the dashboard scope."""
-    with_items = order_totals(items).select("order_id")
     c = customers.select("customer_id", "customer_unique_id")
-    rows = window.orders(orders).join(with_items, "order_id").join(c, "customer_id")
+    with_items = window.orders(orders).join(items.select("order_id"), "order_id", "left_semi")
+    rows = with_items.join(c, "customer_id")
     return (
         rows.groupBy(month_start("order_purchase_timestamp").alias("order_month"))
         .agg(

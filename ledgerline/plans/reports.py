@@ -145,10 +145,15 @@ def top_categories(
     """The ``k`` categories with the highest delivered price revenue (freight excluded)."""
     d = delivered(orders, status).select("order_id")
     rows = _category_items(items.join(d, "order_id"), products, translation)
-    g = rows.groupBy(category_label().alias("category")).agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum("price").alias("revenue_exact"),
-        F.count("price").alias("price_rows"),
+    # Summed per (category, order) first: the distinct-order count becomes a
+    # row count and no row is duplicated for a distinct aggregate.
+    per_order = rows.groupBy(category_label().alias("category"), "order_id").agg(
+        F.sum("price").alias("price_sum"), F.count("price").alias("price_rows")
+    )
+    g = per_order.groupBy("category").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("price_sum").alias("revenue_exact"),
+        F.sum("price_rows").alias("price_rows"),
     )
     return (
         g.orderBy(F.col("revenue_exact").desc_nulls_first(), F.col("category").asc_nulls_last())

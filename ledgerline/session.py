@@ -64,15 +64,15 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/ledgerline/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the session's checkpoint folder and continue from there.
+def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared scratch folder and continue from there.
 
     Used where a plan is read several times (quantile edges, then scoring):
-    the reliable checkpoint cuts the lineage, and a lost executor costs a
-    re-read of the checkpoint files rather than a recomputation from the raw
-    tables.
+    the write cuts the lineage, so a lost executor costs a re-read of the
+    files rather than a recomputation from the raw tables, and the files give
+    adaptive execution real sizes to plan the next joins with. Unlike
+    ``checkpoint``, the data is computed by a single job.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(scratch_root(spark) + "/ledgerline/checkpoints")
-    return df.checkpoint(eager=True)
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

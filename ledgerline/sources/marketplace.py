@@ -61,3 +61,19 @@ class Marketplace:
     @cached_property
     def payments(self) -> DataFrame:
         return self.raw("order_payments", with_order=False)
+
+    CLEANED = ("orders", "items", "customers", "sellers", "products", "reviews", "translation", "geolocation")
+
+    def register_views(self, prefix: str = "clean_") -> list[str]:
+        """Register the cleaned tables as temporary views for ``spark.sql``; returns their names.
+
+        ``clean_orders``, ``clean_items``, ``clean_customers`` and so on, plus
+        ``order_payments`` as delivered.
+        """
+        names = []
+        for attr in self.CLEANED:
+            name = f"{prefix}{attr}"
+            getattr(self, attr).createOrReplaceTempView(name)
+            names.append(name)
+        self.payments.createOrReplaceTempView("order_payments")
+        return names + ["order_payments"]

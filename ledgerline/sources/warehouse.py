@@ -1,10 +1,10 @@
 """The typed warehouse: nine catalog tables with keys and references checked.
 
 ``create_schema`` (re)creates the nine tables with their declared types.
-``load_warehouse`` checks every key, reference and length rule on all
-tables *before* writing any of them, then loads parents before children with
-``INSERT OVERWRITE``, so a re-run (also after a stop half-way) replaces the
-contents and ends with the same tables. ``append_table`` adds a batch to an
+``load_warehouse`` stages the cleaned tables, checks every key, reference and
+length rule on all of them *before* writing any warehouse table, then loads
+parents before children with ``INSERT OVERWRITE``, so a re-run (also after a
+stop half-way) replaces the contents and ends with the same tables. ``append_table`` adds a batch to an
 existing table by column name and refuses keys that repeat.
 
 Tables are external Parquet tables under one location on shared storage,
@@ -14,12 +14,13 @@ by default a ``warehouse`` folder under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import quality
-from ledgerline.session import scratch_root
+from ledgerline.session import new_run_folder, scratch_root
 from ledgerline.sources.schemas import (
     WAREHOUSE_KEYS,
     WAREHOUSE_REFERENCES,
@@ -98,15 +99,27 @@ def load_warehouse(
     database: str | None = None,
     location: str | None = None,
 ) -> DataFrame:
-    """Check, then load the nine tables parents first; returns rows loaded per table."""
+    """Check, then load the nine tables parents first; returns rows loaded per table.
+
+    Each cleaned table is computed once: it is staged as Parquet in a fresh
+    run folder (the nine stagings run as concurrent jobs), every key,
+    reference and length rule is checked on the staged files in one job, and
+    only then are the catalog tables replaced from the staged files, parents
+    before children. A failed check leaves the catalog tables untouched.
+    """
     database = database or DEFAULT_DATABASE
-    tables = {t: conform(cleaned[t], t) for t, _ in WAREHOUSE_SOURCES}
-    quality.enforce(warehouse_checks(tables))
+    staging = new_run_folder(spark, "warehouse_staging")
+    conformed = {t: conform(cleaned[t], t) for t, _ in WAREHOUSE_SOURCES}
+    with ThreadPoolExecutor(max_workers=len(conformed)) as pool:
+        for f in [pool.submit(df.write.parquet, f"{staging}/{t}") for t, df in conformed.items()]:
+            f.result()
+    staged = {t: spark.read.parquet(f"{staging}/{t}") for t in conformed}
+    quality.enforce(warehouse_checks(staged))
     create_schema(spark, database, location)
     loaded = []
     for table, _ in WAREHOUSE_SOURCES:
         obs = Observation(f"load_{table}")
-        tables[table].observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(
+        staged[table].observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(
             f"`{database}`.`{table}`", overwrite=True
         )
         loaded.append((table, int(obs.get["rows"])))

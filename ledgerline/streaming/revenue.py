@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions.columns import month_start
 from ledgerline.operators import cleaning
 from ledgerline.plans.dashboard import DEFAULT_WINDOW, AnalysisWindow, monthly_revenue
+from ledgerline.session import materialize
 from ledgerline.streaming.first_rows import FirstRowAppender, read_table_or_none
 from ledgerline.streaming.sources import ARRIVAL_ORDER, read_raw_stream
 
@@ -108,9 +109,10 @@ class MonthlyRevenueStream:
         if not parts:
             return
         merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        # The merge reads the current result, so it is materialised before
-        # the result is replaced.
-        merged.orderBy("order_month").checkpoint(eager=True).write.mode("overwrite").parquet(self.result_dir)
+        # The merge reads the current result, so it is written out before the
+        # result is replaced.
+        staged = materialize(merged.orderBy("order_month"), "monthly_revenue_refresh")
+        staged.write.mode("overwrite").parquet(self.result_dir)
 
     def _on_batch(self, table: str):
         def handle(rows: DataFrame) -> None:
