@@ -99,6 +99,11 @@ def eda_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.eda_top_categories(m.items, m.products, m.translation)
 
 
+def payment_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Marketplace(spark, data_dir)
+    return reports.payment_type_summary(m.orders, m.payments)
+
+
 # Dashboard tables -----------------------------------------------------------
 
 
@@ -191,7 +196,12 @@ def dashboard_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "kpi_summary.csv": dashboard.kpi_summary(m.orders, m.customers, m.items, m.reviews),
     }
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        counts = {name: pool.submit(csv_io.export_csv, df, f"{folder}/{name}") for name, df in tables.items()}
+        # Every table but the fact table is bounded (months, states,
+        # categories, statuses, one KPI row) and is written as one file.
+        counts = {
+            name: pool.submit(csv_io.export_csv, df, f"{folder}/{name}", name != "orders_fact.csv")
+            for name, df in tables.items()
+        }
         written = [(name, counts[name].result()) for name in DASHBOARD_FILES]
     log.info("dashboard tables written to %s: %s", folder, written)
     return spark.createDataFrame(written, "file_name string, rows bigint")
@@ -289,22 +299,20 @@ RFM_SEGMENT_COLUMNS = [
 
 
 def rfm_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the per-person RFM table and the segment summary as CSV; report rows per file."""
+    """Write the per-person RFM table and the segment summary as CSV; report rows per file.
+
+    Both files read the per-person metrics that scoring already wrote out,
+    so neither recomputes the order values.
+    """
     folder = out_dir or new_run_folder(spark, "rfm_export")
     segments = rfm_segments(spark, data_dir).select(*RFM_SEGMENT_COLUMNS)
-    # Scoring collects the bin edges first; persist so the summary and the
-    # export reuse one computation of the scored table.
-    segments = segments.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        written = [
-            ("rfm_segments.csv", csv_io.export_csv(segments, f"{folder}/rfm_segments.csv")),
-            (
-                "rfm_segment_summary.csv",
-                csv_io.export_csv(rfm.rfm_segment_summary(segments), f"{folder}/rfm_segment_summary.csv"),
-            ),
-        ]
-    finally:
-        segments.unpersist()
+    written = [
+        ("rfm_segments.csv", csv_io.export_csv(segments, f"{folder}/rfm_segments.csv")),
+        (
+            "rfm_segment_summary.csv",
+            csv_io.export_csv(rfm.rfm_segment_summary(segments), f"{folder}/rfm_segment_summary.csv", single_file=True),
+        ),
+    ]
     log.info("RFM tables written to %s: %s", folder, written)
     return spark.createDataFrame(written, "file_name string, rows bigint")
 
@@ -503,7 +511,7 @@ def warehouse_load(
         "customers": m.customers,
         "sellers": m.sellers,
         "products": m.products,
-        "product_category_translation": m.translation,
+        "category_translation": m.translation,
         "geolocation": m.geolocation,
         "orders": m.orders,
         "order_items": m.items.drop("total_item_value"),

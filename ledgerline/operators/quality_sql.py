@@ -103,7 +103,7 @@ _LOADED = (
     ("customers", "clean_customers"),
     ("sellers", "clean_sellers"),
     ("products", "clean_products"),
-    ("product_category_translation", "clean_translation"),
+    ("category_translation", "clean_translation"),
     ("geolocation", "clean_geolocation"),
     ("orders", "clean_orders"),
     ("order_items", "clean_order_items"),

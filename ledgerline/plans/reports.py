@@ -293,3 +293,38 @@ def top_sellers(
         )
     )
 
+
+
+def payment_type_summary(orders: DataFrame, payments: DataFrame, status: str = DELIVERED) -> DataFrame:
+    """Payment mix of delivered orders: per payment type, orders, payments, value and instalments.
+
+    ``total_value`` is the exact sum of payment values rounded to 2 places,
+    ``avg_installments`` the mean instalment count per payment row and
+    ``value_pct`` the type's share of all delivered payment value. Payments
+    are already keyed by ``(order_id, payment_sequential)``; the share window
+    runs over the aggregated types only.
+    """
+    d = delivered(orders, status).select("order_id")
+    rows = payments.join(d, "order_id")
+    per_order = rows.groupBy("payment_type", "order_id").agg(
+        F.count(F.lit(1)).alias("payment_rows"),
+        F.sum("payment_value").alias("value_sum"),
+        F.sum("payment_installments").alias("installments_sum"),
+        F.count("payment_installments").alias("installments_rows"),
+    )
+    g = per_order.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("payment_rows").alias("payments"),
+        F.sum("value_sum").alias("value_exact"),
+        F.sum("installments_sum").alias("installments_sum"),
+        F.sum("installments_rows").alias("installments_rows"),
+    )
+    everything = F.sum("value_exact").over(Window.partitionBy())
+    return g.select(
+        "payment_type",
+        "orders",
+        "payments",
+        round_money(F.col("value_exact")).alias("total_value"),
+        round_ratio(F.col("installments_sum"), F.col("installments_rows")).alias("avg_installments"),
+        round_ratio(F.col("value_exact") * F.lit(100), everything).alias("value_pct"),
+    ).orderBy(F.col("total_value").desc_nulls_first(), F.col("payment_type").asc_nulls_last())

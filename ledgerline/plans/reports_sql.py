@@ -145,3 +145,14 @@ GROUP BY s.seller_id, s.seller_state
 ORDER BY sum(d.price) DESC NULLS FIRST, s.seller_id NULLS LAST LIMIT 20""",
     _DELIVERED_ITEMS,
 )
+
+PAYMENT_TYPE_SUMMARY_SQL = with_clean_tables(
+    f"""SELECT p.payment_type, count(DISTINCT p.order_id) AS orders, count(*) AS payments,
+       {round_money('sum(p.payment_value)')} AS total_value,
+       {round_ratio('sum(p.payment_installments)', 'count(p.payment_installments)')} AS avg_installments,
+       {round_ratio('100 * sum(p.payment_value)', 'sum(sum(p.payment_value)) OVER ()')} AS value_pct
+FROM order_payments p JOIN clean_orders o ON p.order_id = o.order_id
+WHERE o.order_status = 'delivered'
+GROUP BY p.payment_type
+ORDER BY total_value DESC NULLS FIRST, p.payment_type NULLS LAST"""
+)

@@ -63,14 +63,17 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def export_csv(df: DataFrame, path: str) -> int:
+def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
     """Write ``df`` as headered CSV, replacing earlier output, and return its row count.
 
     The count is an observed metric of the write itself, so the data is
-    computed once.
+    computed once. ``single_file`` writes one part file, keeping the rows'
+    order; use it only for results bounded in size (a summary table), never
+    for a fact table.
     """
     obs = Observation("csv_export")
-    write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    write_csv(observed.coalesce(1) if single_file else observed, path)
     return int(obs.get["rows"])
 
 

@@ -160,7 +160,7 @@ WAREHOUSE_SCHEMAS: dict[str, StructType] = {
     "customers": RAW_SCHEMAS["buyers"],
     "sellers": RAW_SCHEMAS["sellers"],
     "products": RAW_SCHEMAS["products"],
-    "product_category_translation": RAW_SCHEMAS["category_translation"],
+    "category_translation": RAW_SCHEMAS["category_translation"],
     "geolocation": RAW_SCHEMAS["geolocation"],
     "orders": _struct(
         ("order_id", S),
@@ -199,7 +199,7 @@ WAREHOUSE_SOURCES: tuple[tuple[str, str], ...] = (
     ("customers", "buyers"),
     ("sellers", "sellers"),
     ("products", "products"),
-    ("product_category_translation", "category_translation"),
+    ("category_translation", "category_translation"),
     ("geolocation", "geolocation"),
     ("orders", "order_headers"),
     ("order_items", "order_items"),
@@ -211,7 +211,7 @@ WAREHOUSE_KEYS: dict[str, tuple[str, ...] | None] = {
     "customers": ("customer_id",),
     "sellers": ("seller_id",),
     "products": ("product_id",),
-    "product_category_translation": ("product_category_name",),
+    "category_translation": ("product_category_name",),
     "geolocation": None,
     "orders": ("order_id",),
     "order_items": ("order_id", "order_item_id"),

@@ -73,6 +73,7 @@ CASES = {
     "top_customers": (jobs.top_customers, reports_sql.TOP_CUSTOMERS_SQL),
     "top_sellers": (jobs.top_sellers, reports_sql.TOP_SELLERS_SQL),
     "mom_revenue_growth": (jobs.mom_revenue_growth, reports_sql.MOM_REVENUE_GROWTH_SQL),
+    "payment_type_summary": (jobs.payment_type_summary, reports_sql.PAYMENT_TYPE_SUMMARY_SQL),
 }
 
 # Queries whose row order is part of the result.
@@ -93,6 +94,7 @@ ORDERED = {
     "top_customers",
     "top_sellers",
     "mom_revenue_growth",
+    "payment_type_summary",
 }
 
 # The odd tables break rules that these cleaning jobs must refuse.
