@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import fractional_days, month_start
 from ledgerline.plans.dashboard import DEFAULT_WINDOW, AnalysisWindow
 
-# Relative standard deviation of the distinct-count sketches; estimates stay
-# well within 5% of the exact counts.
-DISTINCT_RSD = 0.01
+# Relative standard deviation asked of the distinct-count sketches. Spark
+# turns 0.0125 into 2^13 registers, a standard error of about 1.15%, so a 5%
+# miss is about four standard errors; below a few thousand distinct values
+# per group the sketch counts almost exactly. A smaller value doubles the
+# registers (and the merge cost) for little gain.
+DISTINCT_RSD = 0.0125
 
 # Accuracy of the quantile summaries: rank error at most 1/accuracy of the
 # rows, far below the 1% allowed.
