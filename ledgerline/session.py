@@ -64,15 +64,16 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/ledgerline/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
+def materialize(df: DataFrame, label: str = "materialized", observation=None, *metrics) -> DataFrame:
     """Write ``df`` once as Parquet under the shared scratch folder and continue from there.
 
     Used where a plan is read several times (quantile edges, then scoring):
     the write cuts the lineage, so a lost executor costs a re-read of the
     files rather than a recomputation from the raw tables, and the files give
     adaptive execution real sizes to plan the next joins with. Unlike
-    ``checkpoint``, the data is computed by a single job.
+    ``checkpoint``, the data is computed by a single job. ``observation`` and
+    ``metrics`` collect aggregates during that same write.
     """
     path = new_run_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    (df.observe(observation, *metrics) if observation is not None else df).write.parquet(path)
     return df.sparkSession.read.parquet(path)
