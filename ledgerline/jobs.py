@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, quality
 from ledgerline.plans import approx, cohorts, dashboard, reports, rfm
-from ledgerline.session import new_run_folder
+from ledgerline.session import materialize, new_run_folder
 from ledgerline.sources import csv as csv_io
 from ledgerline.sources import warehouse
 from ledgerline.sources.marketplace import Marketplace
@@ -174,26 +174,56 @@ DASHBOARD_FILES = (
 )
 
 
+def stage_dashboard_inputs(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Clean the inputs of the dashboard once and write the part its tables use.
+
+    The scope orders (delivered, inside the window) are written first; their
+    items, reviews and customers are then cut to the scope with semi joins
+    against the written orders, and written alongside the small dimensions.
+    Every dashboard table computed from these gives the same rows as from
+    the raw tables, while the cleaning shuffles run once instead of once per
+    table.
+    """
+    m = Marketplace(spark, data_dir)
+    scope = materialize(dashboard.DEFAULT_WINDOW.orders(m.orders), "dashboard_scope")
+    order_ids = scope.select("order_id")
+    parts = {
+        "items": m.items.join(order_ids, "order_id", "left_semi"),
+        "reviews": m.reviews.join(order_ids, "order_id", "left_semi"),
+        "customers": m.customers.join(scope.select("customer_id"), "customer_id", "left_semi"),
+        "products": m.products,
+        "sellers": m.sellers,
+        "translation": m.translation,
+    }
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        for f in [pool.submit(df.write.parquet, f"{folder}/{name}") for name, df in parts.items()]:
+            f.result()
+    staged = {name: spark.read.parquet(f"{folder}/{name}") for name in parts}
+    staged["orders"] = scope
+    return staged
+
+
 def dashboard_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the six dashboard tables as headered CSV and report rows per file.
 
-    The six files are independent Spark jobs, submitted together from a
-    small thread pool so that their stages share the cluster instead of
-    running one after another.
+    The inputs are cleaned and cut to the dashboard scope once
+    (``stage_dashboard_inputs``); the six files are then independent Spark
+    jobs over the staged tables, submitted together from a small thread pool
+    so that their stages share the cluster.
     """
     folder = out_dir or new_run_folder(spark, "dashboard_export")
-    m = Marketplace(spark, data_dir)
+    t = stage_dashboard_inputs(spark, data_dir, new_run_folder(spark, "dashboard_inputs"))
     tables = {
         "orders_fact.csv": dashboard.orders_fact(
-            m.orders, m.customers, m.items, m.products, m.translation, m.sellers, m.reviews
+            t["orders"], t["customers"], t["items"], t["products"], t["translation"], t["sellers"], t["reviews"]
         ),
-        "monthly_revenue.csv": dashboard.monthly_revenue(m.orders, m.customers, m.items),
-        "revenue_by_state.csv": dashboard.revenue_by_state(m.orders, m.customers, m.items),
+        "monthly_revenue.csv": dashboard.monthly_revenue(t["orders"], t["customers"], t["items"]),
+        "revenue_by_state.csv": dashboard.revenue_by_state(t["orders"], t["customers"], t["items"]),
         "revenue_by_category.csv": dashboard.revenue_by_category(
-            m.orders, m.items, m.products, m.translation, m.reviews
+            t["orders"], t["items"], t["products"], t["translation"], t["reviews"]
         ),
-        "delivery_review_summary.csv": dashboard.delivery_review_summary(m.orders, m.items, m.reviews),
-        "kpi_summary.csv": dashboard.kpi_summary(m.orders, m.customers, m.items, m.reviews),
+        "delivery_review_summary.csv": dashboard.delivery_review_summary(t["orders"], t["items"], t["reviews"]),
+        "kpi_summary.csv": dashboard.kpi_summary(t["orders"], t["customers"], t["items"], t["reviews"]),
     }
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         # Every table but the fact table is bounded (months, states,

@@ -8,12 +8,14 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from conftest import data_root
 from rawdata import buyer, item, order, review, write_all
 
 from ledgerline import jobs
 from ledgerline.operators.quality import DataQualityError
 from ledgerline.sources import warehouse
 from ledgerline.sources.csv import export_csv, multiset_difference, read_csv, write_csv
+from ledgerline.sources.marketplace import Marketplace
 from ledgerline.sources.raw import MissingTableError, read_raw
 from ledgerline.sources.schemas import RAW_SCHEMAS
 
@@ -110,3 +112,33 @@ def test_append_by_name_and_refusal_leaves_table_unchanged(spark, workdir):
     with pytest.raises(DataQualityError):
         warehouse.append_table(spark, batch, table, ["order_id"])
     assert spark.table(table).count() == 2
+
+
+def test_cleaned_tables_can_be_queried_with_sql(spark, workdir):
+    folder = _small_marketplace(spark, f"{workdir}/raw")
+    names = Marketplace(spark, folder).register_views(prefix="t_")
+    assert "t_orders" in names and "order_payments" in names
+    got = spark.sql(
+        "SELECT o.order_id, sum(i.price) AS p FROM t_orders o JOIN t_items i USING (order_id) GROUP BY o.order_id"
+    ).collect()
+    assert [(r["order_id"], float(r["p"])) for r in got] == [("o1", 10.0)]
+
+
+def test_dashboard_files_hold_their_queries_rows(spark, workdir):
+    folder = f"{data_root()}/sf0.001"
+    report = dict(jobs.dashboard_export(spark, folder, out_dir=f"{workdir}/export").collect())
+    queries = {
+        "orders_fact.csv": jobs.orders_fact,
+        "monthly_revenue.csv": jobs.monthly_revenue,
+        "revenue_by_state.csv": jobs.revenue_by_state,
+        "revenue_by_category.csv": jobs.revenue_by_category,
+        "delivery_review_summary.csv": jobs.delivery_review_summary,
+        "kpi_summary.csv": jobs.kpi_summary,
+    }
+    for name, job in queries.items():
+        expected = job(spark, folder)
+        back = read_csv(spark, f"{workdir}/export/{name}", expected.schema)
+        assert report[name] == expected.count() == back.count()
+        assert multiset_difference(expected, back).collect()[0][0] == 0, name
+    ordered = read_csv(spark, f"{workdir}/export/revenue_by_state.csv", jobs.revenue_by_state(spark, folder).schema)
+    assert [r[0] for r in ordered.collect()] == [r[0] for r in jobs.revenue_by_state(spark, folder).collect()]
