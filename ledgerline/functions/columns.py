@@ -88,10 +88,19 @@ def delivery_status(delivered: Column | str, estimated: Column | str) -> Column:
     )
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal with exactly this wall-clock time.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def in_window(ts: Column | str, start: dt.datetime = WINDOW_START, end: dt.datetime = WINDOW_END) -> Column:
     """Half-open time range ``start <= ts < end``."""
     t = col(ts)
-    return (t >= F.lit(start).cast("timestamp_ntz")) & (t < F.lit(end).cast("timestamp_ntz"))
+    return (t >= ntz_literal(start)) & (t < ntz_literal(end))
 
 
 def round_ratio(numerator: Column, denominator: Column) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.functions.columns import month_start
+from ledgerline.functions.columns import month_start, ntz_literal
 from ledgerline.operators import cleaning
 from ledgerline.plans.dashboard import DEFAULT_WINDOW, AnalysisWindow, monthly_revenue
 from ledgerline.session import materialize
@@ -96,14 +96,14 @@ class MonthlyRevenueStream:
         touched = F.lit(False)
         for m in months:
             touched = touched | (
-                (F.col("order_purchase_timestamp") >= F.lit(m).cast("timestamp_ntz"))
-                & (F.col("order_purchase_timestamp") < F.lit(_next_month(m)).cast("timestamp_ntz"))
+                (F.col("order_purchase_timestamp") >= ntz_literal(m))
+                & (F.col("order_purchase_timestamp") < ntz_literal(_next_month(m)))
             )
         if orders is not None and items is not None and buyers is not None:
             fresh = monthly_revenue(orders.where(touched), buyers, items, self.window)
         else:
             fresh = None
-        month_values = [F.lit(m).cast("timestamp_ntz") for m in months]
+        month_values = [ntz_literal(m) for m in months]
         kept = None if previous is None else previous.where(~F.col("order_month").isin(*month_values))
         parts = [p for p in (kept, fresh) if p is not None]
         if not parts:

@@ -337,3 +337,42 @@ def test_segment_rules_over_all_score_triples(spark):
 def test_round_half_away_from_zero_is_exact(spark, num, den, expected):
     df = spark.createDataFrame([(Decimal(num), den)], "n decimal(18,2), d long")
     assert df.select(round_ratio(df.n, df.d)).collect()[0][0] == expected
+
+
+def test_results_do_not_depend_on_time_zones(spark, workdir):
+    import os
+    import time
+
+    write_all(
+        spark,
+        workdir,
+        {
+            "order_headers": [
+                order("in", "c1", purchased="2017-01-01 00:00:00"),
+                order("out", "c1", purchased="2016-12-31 23:59:59"),
+                order("last", "c1", purchased="2018-08-31 23:59:59"),
+            ],
+            "order_items": [item(o, 1, "10.00") for o in ("in", "out", "last")],
+            "buyers": [buyer("c1", "u1")],
+        },
+    )
+    expected = rows(jobs.orders_fact(spark, workdir), "order_id", "order_month")
+    before_tz, before_session = os.environ.get("TZ"), spark.conf.get("spark.sql.session.timeZone")
+    try:
+        os.environ["TZ"] = "America/Sao_Paulo"
+        time.tzset()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        shifted = rows(jobs.orders_fact(spark, workdir), "order_id", "order_month")
+        recency = dict(rows(jobs.rfm_metrics(spark, workdir), "customer_unique_id", "recency"))
+    finally:
+        if before_tz is None:
+            os.environ.pop("TZ", None)
+        else:
+            os.environ["TZ"] = before_tz
+        time.tzset()
+        spark.conf.set("spark.sql.session.timeZone", before_session)
+    assert sorted(shifted) == sorted(expected) == [
+        ("in", dt.datetime(2017, 1, 1)),
+        ("last", dt.datetime(2018, 8, 1)),
+    ]
+    assert recency == {"u1": 1}
