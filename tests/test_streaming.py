@@ -11,7 +11,7 @@ from rawdata import buyer, item, order, review, write_all
 
 from ledgerline import jobs
 from ledgerline.sources.schemas import RAW_SCHEMAS
-from ledgerline.streaming.orders import start_orders_cleaning
+from ledgerline.streaming.orders import read_clean_orders, start_orders_cleaning
 from ledgerline.streaming.reviews import read_review_distribution, start_review_distribution
 from ledgerline.streaming.revenue import MonthlyRevenueStream
 
@@ -39,19 +39,24 @@ ORDER_BATCHES = [
 ]
 
 
-def test_orders_stream_equals_batch_cleaning_across_restarts(spark, workdir):
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_orders_stream_equals_batch_cleaning_across_restarts(spark, workdir, buckets):
     src, out, ckpt = f"{workdir}/src", f"{workdir}/out", f"{workdir}/ckpt"
+
+    def start():
+        return start_orders_cleaning(spark, src, out, ckpt, max_files_per_trigger=1, key_buckets=buckets)
+
     for batch in ORDER_BATCHES[:2]:
         arrive(spark, src, "order_headers", batch)
-    run(start_orders_cleaning(spark, src, out, ckpt, max_files_per_trigger=1))
+    run(start())
     arrive(spark, src, "order_headers", ORDER_BATCHES[2])
-    run(start_orders_cleaning(spark, src, out, ckpt, max_files_per_trigger=1))
+    run(start())
     # A third start finds nothing new and must not repeat anything.
-    run(start_orders_cleaning(spark, src, out, ckpt, max_files_per_trigger=1))
+    run(start())
 
     batch_dir = write_all(spark, f"{workdir}/batch", {"order_headers": [r for b in ORDER_BATCHES for r in b]})
     expected = jobs.clean_orders(spark, batch_dir)
-    streamed = spark.read.parquet(out)
+    streamed = read_clean_orders(spark, out)
     assert streamed.count() == 4
     assert not same(streamed, expected)
 
