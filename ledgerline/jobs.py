@@ -203,13 +203,17 @@ def stage_dashboard_inputs(spark: SparkSession, data_dir: str, folder: str) -> d
     return staged
 
 
-def dashboard_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dashboard_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False
+) -> DataFrame:
     """Write the six dashboard tables as headered CSV and report rows per file.
 
     The inputs are cleaned and cut to the dashboard scope once
     (``stage_dashboard_inputs``); the six files are then independent Spark
     jobs over the staged tables, submitted together from a small thread pool
-    so that their stages share the cluster.
+    so that their stages share the cluster. Without ``out_dir`` the files go
+    to a fresh folder; with it, earlier files there are replaced only when
+    ``replace`` is set.
     """
     folder = out_dir or new_run_folder(spark, "dashboard_export")
     t = stage_dashboard_inputs(spark, data_dir, new_run_folder(spark, "dashboard_inputs"))
@@ -229,7 +233,7 @@ def dashboard_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
         # Every table but the fact table is bounded (months, states,
         # categories, statuses, one KPI row) and is written as one file.
         counts = {
-            name: pool.submit(csv_io.export_csv, df, f"{folder}/{name}", name != "orders_fact.csv")
+            name: pool.submit(csv_io.export_csv, df, f"{folder}/{name}", name != "orders_fact.csv", replace)
             for name, df in tables.items()
         }
         written = [(name, counts[name].result()) for name in DASHBOARD_FILES]
@@ -328,19 +332,23 @@ RFM_SEGMENT_COLUMNS = [
 ]
 
 
-def rfm_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rfm_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, replace: bool = False) -> DataFrame:
     """Write the per-person RFM table and the segment summary as CSV; report rows per file.
 
     Both files read the per-person metrics that scoring already wrote out,
-    so neither recomputes the order values.
+    so neither recomputes the order values. Without ``out_dir`` the files go
+    to a fresh folder; with it, earlier files are replaced only when
+    ``replace`` is set.
     """
     folder = out_dir or new_run_folder(spark, "rfm_export")
     segments = rfm_segments(spark, data_dir).select(*RFM_SEGMENT_COLUMNS)
     written = [
-        ("rfm_segments.csv", csv_io.export_csv(segments, f"{folder}/rfm_segments.csv")),
+        ("rfm_segments.csv", csv_io.export_csv(segments, f"{folder}/rfm_segments.csv", replace=replace)),
         (
             "rfm_segment_summary.csv",
-            csv_io.export_csv(rfm.rfm_segment_summary(segments), f"{folder}/rfm_segment_summary.csv", single_file=True),
+            csv_io.export_csv(
+                rfm.rfm_segment_summary(segments), f"{folder}/rfm_segment_summary.csv", True, replace
+            ),
         ),
     ]
     log.info("RFM tables written to %s: %s", folder, written)

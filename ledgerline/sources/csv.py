@@ -58,22 +58,27 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as headered CSV at ``path`` (a folder of part files)."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as headered CSV at ``path`` (a folder of part files).
+
+    Existing output is never replaced unless the caller asks for it with
+    ``mode="overwrite"``.
+    """
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
-    """Write ``df`` as headered CSV, replacing earlier output, and return its row count.
+def export_csv(df: DataFrame, path: str, single_file: bool = False, replace: bool = False) -> int:
+    """Write ``df`` as headered CSV and return its row count.
 
     The count is an observed metric of the write itself, so the data is
     computed once. ``single_file`` writes one part file, keeping the rows'
     order; use it only for results bounded in size (a summary table), never
-    for a fact table.
+    for a fact table. ``replace`` replaces earlier output at ``path``;
+    without it an existing output is an error.
     """
     obs = Observation("csv_export")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_csv(observed.coalesce(1) if single_file else observed, path)
+    write_csv(observed.coalesce(1) if single_file else observed, path, "overwrite" if replace else "errorifexists")
     return int(obs.get["rows"])
 
 

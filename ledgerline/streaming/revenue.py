@@ -3,7 +3,8 @@
 Three streams clean their table incrementally (first row per key across
 batches, see ``first_rows``) into cleaned tables under ``state_dir``. After
 each micro-batch the months it can change are recomputed from the cleaned
-tables and merged into the result:
+tables and merged into the result, which is kept as numbered snapshots
+(see ``snapshots``):
 
 * an orders batch changes the months of its orders;
 * an items batch changes the months of the orders its items belong to;
@@ -29,8 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions.columns import month_start, ntz_literal
 from ledgerline.operators import cleaning
 from ledgerline.plans.dashboard import DEFAULT_WINDOW, AnalysisWindow, monthly_revenue
-from ledgerline.session import materialize
 from ledgerline.streaming.first_rows import FirstRowAppender, read_table_or_none
+from ledgerline.streaming.snapshots import latest_snapshot, latest_version, snapshot_path
 from ledgerline.streaming.sources import ARRIVAL_ORDER, read_raw_stream
 
 
@@ -92,7 +93,8 @@ class MonthlyRevenueStream:
         orders = self._orders()
         items = read_table_or_none(spark, self.table_dir("order_items"))
         buyers = read_table_or_none(spark, self.table_dir("buyers"))
-        previous = read_table_or_none(spark, self.result_dir)
+        version = latest_version(spark, self.result_dir)
+        previous = None if version is None else spark.read.parquet(snapshot_path(self.result_dir, version))
         touched = F.lit(False)
         for m in months:
             touched = touched | (
@@ -109,10 +111,10 @@ class MonthlyRevenueStream:
         if not parts:
             return
         merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        # The merge reads the current result, so it is written out before the
-        # result is replaced.
-        staged = materialize(merged.orderBy("order_month"), "monthly_revenue_refresh")
-        staged.write.mode("overwrite").parquet(self.result_dir)
+        # A new snapshot next to the previous ones; readers take the latest.
+        merged.orderBy("order_month").coalesce(1).write.parquet(
+            snapshot_path(self.result_dir, 0 if version is None else version + 1)
+        )
 
     def _on_batch(self, table: str):
         def handle(rows: DataFrame) -> None:
@@ -150,4 +152,4 @@ class MonthlyRevenueStream:
 
     def result(self) -> DataFrame:
         """The monthly revenue table as of the last refresh."""
-        return self.spark.read.parquet(self.result_dir).orderBy("order_month")
+        return latest_snapshot(self.spark, self.result_dir).orderBy("order_month")

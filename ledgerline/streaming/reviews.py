@@ -5,8 +5,8 @@ NULL or out-of-range score or a NULL ``order_id`` fails the stream, and a
 cleaned row equal to one seen before (in this or an earlier batch) counts
 once. Spark keeps the rows seen so far in the state store of a streaming
 de-duplication, followed by a streaming count per score; each micro-batch
-rewrites the small per-score table. Shares are computed when the table is
-read.
+adds a snapshot of the small per-score table and readers take the latest.
+Shares are computed when the table is read.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators.cleaning import prepare_reviews
 from ledgerline.plans.reports import review_shares
 from ledgerline.sources.schemas import RAW_SCHEMAS
+from ledgerline.streaming.first_rows import read_table_or_none
+from ledgerline.streaming.snapshots import latest_snapshot, snapshot_path
 from ledgerline.streaming.sources import read_raw_stream
 
 
@@ -52,7 +54,11 @@ def start_review_distribution(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Complete mode: the batch holds the whole table, a few rows per score.
-        batch.write.mode("overwrite").parquet(target_dir)
+        # Each micro-batch adds a snapshot; nothing earlier is replaced, and a
+        # replayed batch finds its snapshot already written.
+        path = snapshot_path(target_dir, batch_id)
+        if read_table_or_none(spark, path) is None:
+            batch.write.parquet(path)
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -64,5 +70,5 @@ def start_review_distribution(
 
 
 def read_review_distribution(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The current distribution: count and rounded share per score."""
-    return review_shares(spark.read.parquet(target_dir))
+    """The current distribution: count and rounded share per score, from the latest snapshot."""
+    return review_shares(latest_snapshot(spark, target_dir))

@@ -42,7 +42,9 @@ def test_csv_export_counts_rows_and_replaces(spark, workdir):
     df = spark.createDataFrame([(i,) for i in range(7)], "n int")
     path = f"{workdir}/numbers.csv"
     assert export_csv(df, path) == 7
-    assert export_csv(df.limit(3), path) == 3
+    with pytest.raises(Exception):
+        export_csv(df.limit(3), path)
+    assert export_csv(df.limit(3), path, replace=True) == 3
     assert read_csv(spark, path, df.schema).count() == 3
 
 
