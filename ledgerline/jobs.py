@@ -442,15 +442,18 @@ def _write_clean(
     data = clean(raw.observe(before, F.count(F.lit(1)).alias("rows")))
     if post_checks is not None:
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
-        quality.enforce(post_checks(data))
-    flag_cols = [c for c in data.columns if c.startswith("_")]
-    metrics = [F.count(F.lit(1)).alias("rows"), *extra_metrics]
-    data.observe(after, *metrics).drop(*flag_cols).write.parquet(path)
-    if post_checks is not None:
-        data.unpersist()
+    try:
+        if post_checks is not None:
+            quality.enforce(post_checks(data))
+        flag_cols = [c for c in data.columns if c.startswith("_")]
+        metrics = [F.count(F.lit(1)).alias("rows"), *extra_metrics]
+        data.observe(after, *metrics).drop(*flag_cols).write.parquet(path)
+    finally:
+        if post_checks is not None:
+            data.unpersist()
     read, kept = before.get.get("rows"), after.get
-    log.info("%s written to %s: %s rows read, %s, %s repeats dropped", label, path, read, kept,
-             None if read is None else read - kept["rows"])
+    dropped = None if read is None else read - kept["rows"]
+    log.info("%s written to %s: %s rows read, %s kept, %s dropped as repeats", label, path, read, kept, dropped)
     return spark.read.parquet(path)
 
 
@@ -476,6 +479,7 @@ def clean_order_items(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Clean the raw items and write them; fails on a NULL key part or negative money."""
     raw = read_raw(spark, data_dir, "order_items")
     quality.enforce(quality.check_not_null(raw, "order_items", ["order_id", "order_item_id"]))
+
     def money(df: DataFrame) -> DataFrame:
         return quality.check_non_negative(df, "order_items", ["price", "freight_value"])
 
