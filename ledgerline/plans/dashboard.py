@@ -413,6 +413,36 @@ def review_by_delivery_delay(
     ).orderBy("delivery_delay_days")
 
 
+def on_time_rate_by_state(
+    orders: DataFrame, customers: DataFrame, reviews: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Per customer state: scope orders, on-time delivery rate and mean review score.
+
+    ``dated_orders`` have both a delivery and an estimate; ``on_time_orders``
+    were delivered at or before the estimate; the rate is their share of the
+    dated orders. The review score is the mean over review rows of the
+    state's scope orders, each review counted once (no item fan-out).
+    """
+    delivered_at, estimated = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
+    c = customers.select("customer_id", "customer_state")
+    rows = window.orders(orders).join(c, "customer_id").join(review_weights(reviews), "order_id", "left")
+    g = rows.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.count_if(delivered_at.isNotNull() & estimated.isNotNull()).alias("dated_orders"),
+        F.count_if(delivered_at <= estimated).alias("on_time_orders"),
+        F.sum("score_sum").alias("score_sum"),
+        F.sum("score_rows").alias("score_rows"),
+    )
+    return g.select(
+        "customer_state",
+        "total_orders",
+        "dated_orders",
+        "on_time_orders",
+        round_percent(F.col("on_time_orders"), F.col("dated_orders")).alias("on_time_rate_pct"),
+        round_ratio(F.col("score_sum"), F.col("score_rows")).alias("avg_review_score"),
+    ).orderBy(F.col("customer_state").asc_nulls_last())
+
+
 __all__ = [
     "DEFAULT_WINDOW",
     "FACT_COLUMNS",
@@ -424,6 +454,7 @@ __all__ = [
     "kpi_summary",
     "kpi_summary_order_grain",
     "monthly_revenue",
+    "on_time_rate_by_state",
     "orders_fact",
     "orders_fact_order_grain",
     "revenue_by_category",

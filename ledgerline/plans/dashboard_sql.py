@@ -182,3 +182,20 @@ DASHBOARD_EXPORT_SQL = with_clean_tables(
     SCOPE_CTE,
     _SCOPE_ITEMS,
 )
+
+ON_TIME_RATE_BY_STATE_SQL = with_clean_tables(
+    f"""SELECT c.customer_state, count(*) AS total_orders,
+       count(*) FILTER (WHERE o.order_delivered_customer_date IS NOT NULL
+                          AND o.order_estimated_delivery_date IS NOT NULL) AS dated_orders,
+       count(*) FILTER (WHERE o.order_delivered_customer_date <= o.order_estimated_delivery_date) AS on_time_orders,
+       {round_pct("count(*) FILTER (WHERE o.order_delivered_customer_date <= o.order_estimated_delivery_date)",
+                  "count(*) FILTER (WHERE o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL)")}
+         AS on_time_rate_pct,
+       {round_ratio('sum(r.score_sum)', 'sum(r.score_rows)')} AS avg_review_score
+FROM scope o
+JOIN clean_customers c ON o.customer_id = c.customer_id
+LEFT JOIN (SELECT order_id, sum(review_score) AS score_sum, count(review_score) AS score_rows
+           FROM clean_reviews GROUP BY order_id) r ON o.order_id = r.order_id
+GROUP BY c.customer_state ORDER BY c.customer_state NULLS LAST""",
+    SCOPE_CTE,
+)
