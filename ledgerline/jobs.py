@@ -164,6 +164,11 @@ def review_by_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.review_by_delivery_delay(m.orders, m.reviews)
 
 
+def review_score_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Marketplace(spark, data_dir)
+    return dashboard.review_score_by_category(m.orders, m.items, m.products, m.translation, m.reviews)
+
+
 def on_time_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Marketplace(spark, data_dir)
     return dashboard.on_time_rate_by_state(m.orders, m.customers, m.reviews)

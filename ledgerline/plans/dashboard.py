@@ -443,6 +443,45 @@ def on_time_rate_by_state(
     ).orderBy(F.col("customer_state").asc_nulls_last())
 
 
+def review_score_by_category(
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    translation: DataFrame,
+    reviews: DataFrame,
+    window: AnalysisWindow = DEFAULT_WINDOW,
+) -> DataFrame:
+    """Per category: reviewed scope orders, review rows and mean score, without item fan-out.
+
+    An order belongs to every category of its items (English name, else the
+    cleaned name, else 'unknown'), once per category however many items it
+    holds there; each of its review rows then counts once in each of those
+    categories. Most reviewed categories first.
+    """
+    o = window.orders(orders).select("order_id")
+    i = items.select("order_id", "product_id")
+    p = products.select("product_id", "product_category_name")
+    categories = (
+        o.join(i, "order_id")
+        .join(p, "product_id", "left")
+        .join(translation, "product_category_name", "left")
+        .select("order_id", category_label(fallback=UNKNOWN_CATEGORY).alias("category_name_english"))
+        .distinct()
+    )
+    g = categories.join(review_weights(reviews), "order_id").groupBy("category_name_english").agg(
+        F.count(F.lit(1)).alias("reviewed_orders"),
+        F.sum("review_rows").alias("review_count"),
+        F.sum("score_sum").alias("score_sum"),
+        F.sum("score_rows").alias("score_rows"),
+    )
+    return g.select(
+        "category_name_english",
+        "reviewed_orders",
+        "review_count",
+        round_ratio(F.col("score_sum"), F.col("score_rows")).alias("avg_review_score"),
+    ).orderBy(F.col("review_count").desc(), F.col("category_name_english").asc_nulls_last())
+
+
 __all__ = [
     "DEFAULT_WINDOW",
     "FACT_COLUMNS",
@@ -460,4 +499,5 @@ __all__ = [
     "revenue_by_category",
     "revenue_by_state",
     "review_by_delivery_delay",
+    "review_score_by_category",
 ]

@@ -199,3 +199,21 @@ LEFT JOIN (SELECT order_id, sum(review_score) AS score_sum, count(review_score)
 GROUP BY c.customer_state ORDER BY c.customer_state NULLS LAST""",
     SCOPE_CTE,
 )
+
+REVIEW_SCORE_BY_CATEGORY_SQL = with_clean_tables(
+    f"""SELECT oc.category_name_english, count(*) AS reviewed_orders, sum(r.review_rows) AS review_count,
+       {round_ratio('sum(r.score_sum)', 'sum(r.score_rows)')} AS avg_review_score
+FROM (
+  SELECT DISTINCT o.order_id,
+         coalesce(t.product_category_name_english, p.product_category_name, 'unknown') AS category_name_english
+  FROM scope o
+  JOIN clean_order_items i ON o.order_id = i.order_id
+  LEFT JOIN clean_products p ON i.product_id = p.product_id
+  LEFT JOIN clean_translation t ON p.product_category_name = t.product_category_name
+) oc
+JOIN (SELECT order_id, count(*) AS review_rows, sum(review_score) AS score_sum, count(review_score) AS score_rows
+      FROM clean_reviews GROUP BY order_id) r ON oc.order_id = r.order_id
+GROUP BY oc.category_name_english
+ORDER BY review_count DESC, oc.category_name_english NULLS LAST""",
+    SCOPE_CTE,
+)

@@ -34,6 +34,7 @@ CASES = {
     "delivery_days_by_state": (jobs.delivery_days_by_state, dashboard_sql.DELIVERY_DAYS_BY_STATE_SQL),
     "review_by_delivery_delay": (jobs.review_by_delivery_delay, dashboard_sql.REVIEW_BY_DELIVERY_DELAY_SQL),
     "on_time_rate_by_state": (jobs.on_time_rate_by_state, dashboard_sql.ON_TIME_RATE_BY_STATE_SQL),
+    "review_score_by_category": (jobs.review_score_by_category, dashboard_sql.REVIEW_SCORE_BY_CATEGORY_SQL),
     "eda_monthly_revenue": (jobs.eda_monthly_revenue, reports_sql.EDA_MONTHLY_REVENUE_SQL),
     "eda_top_states": (jobs.eda_top_states, reports_sql.EDA_TOP_STATES_SQL),
     "eda_top_categories": (jobs.eda_top_categories, reports_sql.EDA_TOP_CATEGORIES_SQL),
@@ -97,6 +98,7 @@ ORDERED = {
     "mom_revenue_growth",
     "payment_type_summary",
     "on_time_rate_by_state",
+    "review_score_by_category",
 }
 
 # The odd tables break rules that these cleaning jobs must refuse.
