@@ -237,14 +237,25 @@ def revenue_by_category(
     )
     w = fanout()
     g_value = gross("price", "freight_value")
-    g = rows.groupBy(category_label(fallback=UNKNOWN_CATEGORY).alias("category_name_english")).agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("product_id").alias("total_products"),
+    # Summed per (category, order, product) first, with map-side partial
+    # aggregation: the two distinct counts then run over these pairs rather
+    # than over every item row.
+    pairs = rows.groupBy(
+        category_label(fallback=UNKNOWN_CATEGORY).alias("category_name_english"), "order_id", "product_id"
+    ).agg(
         F.sum(g_value * w).alias("revenue_exact"),
         F.sum(F.when(g_value.isNotNull(), w)).alias("gross_rows"),
         F.sum("score_sum").alias("score_sum"),
         F.sum("score_rows").alias("score_rows"),
     )
+    g = pairs.groupBy("category_name_english").agg(
+        F.count_distinct("order_id").alias("total_orders"),
+        F.count_distinct("product_id").alias("total_products"),
+        F.sum("revenue_exact").alias("revenue_exact"),
+        F.sum("gross_rows").alias("gross_rows"),
+        F.sum("score_sum").alias("score_sum"),
+        F.sum("score_rows").alias("score_rows"),
+    )
     return g.orderBy(
         F.col("revenue_exact").desc_nulls_first(), F.col("category_name_english").asc_nulls_last()
     ).select(
