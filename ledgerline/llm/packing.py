@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,8 +25,8 @@ from ledgerline.session import materialize
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Distinct word forms whose ids a task remembers; the memory is emptied when full.
-CACHED_FORMS = 400_000
+# Distinct word forms in each of the two generations that a Python worker remembers.
+CACHED_FORMS = 300_000
 
 # Byte-level pre-tokenizers always cut between a visible character and the space
 # or line break after it, so texts may be encoded piecewise there. The other
@@ -33,6 +35,41 @@ _FORM = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
+class FormEncoder:
+    """Encodes word forms and remembers the ids of those seen lately.
+
+    Forms go into a young generation; when that is full it becomes the old one,
+    and forms still in use move back from there.
+    """
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def ids(self, forms: set[str]) -> dict[str, bytes]:
+        """A mapping that holds the ids of at least ``forms``."""
+        missing = forms - self.young.keys()
+        if len(self.young) + len(missing) > CACHED_FORMS:
+            self.old, self.young, missing = self.young, {}, forms
+        again = missing & self.old.keys()
+        self.young.update((form, self.old[form]) for form in again)
+        new = list(missing - again)
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        ends = np.cumsum([4 * len(i) for i in found]).tolist()
+        flat = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        self.young.update((form, flat[a:b]) for form, a, b in zip(new, [0, *ends], ends, strict=False))
+        return self.young
+
+
+@lru_cache(maxsize=1)
+def form_encoder(definition: str) -> FormEncoder:
+    """One encoder per Python worker, so that its memory serves all tasks that run there."""
+    return FormEncoder(definition)
+
+
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
@@ -47,28 +84,20 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str | None = None, end_id: i
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     @per_task
-    def encoder():
+    def make_encode():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition.value)
-        known: dict[str, bytes] = {}
+        encoder = form_encoder(definition.value)
         end = np.array([end_id], "<u4").tobytes()
 
         def encode(batch):
-            forms = [[t] if _OTHER_SPACE.search(t) else _FORM.findall(t) for t in (v or "" for v in batch["text"].to_pylist())]
-            new = set().union(*forms) - known.keys()
-            if len(known) + len(new) > CACHED_FORMS:
-                known.clear()
-                new = set().union(*forms)
-            new = list(new)
-            for form, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[form] = np.array(found.ids, "<u4").tobytes()
+            texts = (v or "" for v in batch["text"].to_pylist())
+            forms = [[t] if _OTHER_SPACE.search(t) else _FORM.findall(t) for t in texts]
+            known = encoder.ids(set().union(*forms))
             return {"ids": [b"".join([*map(known.__getitem__, f), end]) for f in forms]}
 
         return encode
 
-    return map_texts(docs, encoder, "ids binary")
+    return map_texts(docs, make_encode, "ids binary")
 
 
 def cut_pieces(tokens: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
