@@ -11,63 +11,56 @@ pieces of its length, computed in salted groups, so no step gathers the corpus.
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import map_texts, per_task
+from ledgerline.llm.batches import map_texts
 from ledgerline.session import materialize
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Distinct word forms in each of the two generations that a Python worker remembers.
-CACHED_FORMS = 300_000
+# How byte-level BPE tokenizers cut a text before merging bytes.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Byte-level pre-tokenizers always cut between a visible character and the space
-# or line break after it, so texts may be encoded piecewise there. The other
-# white-space characters may join a run, so texts that hold any are encoded whole.
-_FORM = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-_OTHER_SPACE = re.compile(r"[^\S \n]")
 
+class ByteLevelEncoder:
+    """Encodes with a byte-level BPE tokenizer file, at several times the speed of its own library.
 
-class FormEncoder:
-    """Encodes word forms and remembers the ids of those seen lately.
-
-    Forms go into a young generation; when that is full it becomes the old one,
-    and forms still in use move back from there.
+    The file's vocabulary, in which an id is also a merge's rank, is handed to
+    ``tiktoken``. Texts that its pattern engine refuses, such as a million
+    spaces in a row, go through ``tokenizers``; both give the same ids.
     """
 
     def __init__(self, definition: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.young: dict[str, bytes] = {}
-        self.old: dict[str, bytes] = {}
-
-    def ids(self, forms: set[str]) -> dict[str, bytes]:
-        """A mapping that holds the ids of at least ``forms``."""
-        missing = forms - self.young.keys()
-        if len(self.young) + len(missing) > CACHED_FORMS:
-            self.old, self.young, missing = self.young, {}, forms
-        again = missing & self.old.keys()
-        self.young.update((form, self.old[form]) for form in again)
-        new = list(missing - again)
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        ends = np.cumsum([4 * len(i) for i in found]).tolist()
-        flat = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
-        self.young.update((form, flat[a:b]) for form, a, b in zip(new, [0, *ends], ends, strict=False))
-        return self.young
+        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        # The file writes each byte as a visible character: itself, or one from 256 on.
+        visible = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
+        hidden = [b for b in range(256) if b not in visible]
+        to_byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        ranks = {bytes(map(to_byte.get, t)): i for t, i in self.tokenizer.get_vocab().items() if t not in special}
+        self.fast = Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
+        try:
+            ids = self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.asarray(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
-def form_encoder(definition: str) -> FormEncoder:
-    """One encoder per Python worker, so that its memory serves all tasks that run there."""
-    return FormEncoder(definition)
+def shared_encoder(definition: str) -> ByteLevelEncoder:
+    """One encoder per Python worker, whatever the number of tasks that run there."""
+    return ByteLevelEncoder(definition)
 
 
 def default_tokenizer() -> str:
@@ -83,21 +76,13 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str | None = None, end_id: i
     with open(tokenizer_path or default_tokenizer(), encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    @per_task
-    def make_encode():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = form_encoder(definition.value)
-        end = np.array([end_id], "<u4").tobytes()
-
-        def encode(batch):
-            texts = (v or "" for v in batch["text"].to_pylist())
-            forms = [[t] if _OTHER_SPACE.search(t) else _FORM.findall(t) for t in texts]
-            known = encoder.ids(set().union(*forms))
-            return {"ids": [b"".join([*map(known.__getitem__, f), end]) for f in forms]}
+    end = np.array([end_id], "<u4").tobytes()
 
-        return encode
+    def encode(batch):
+        encoder = shared_encoder(definition.value)
+        return {"ids": [encoder.encode(t or "") + end for t in batch["text"].to_pylist()]}
 
-    return map_texts(docs, make_encode, "ids binary")
+    return map_texts(docs, encode, "ids binary")
 
 
 def cut_pieces(tokens: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

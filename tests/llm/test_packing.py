@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm.packing import cut_pieces, default_tokenizer, fullest_combination, pack, training_sequences, with_token_ids
+from ledgerline.llm.packing import ByteLevelEncoder, cut_pieces, default_tokenizer, fullest_combination, pack, training_sequences, with_token_ids
 from ledgerline.session import materialize
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
@@ -26,6 +26,17 @@ def test_ids_equal_whole_text_encoding(make_docs):
     assert got == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(ODD)}
 
 
+def test_texts_that_the_fast_encoder_refuses(monkeypatch):
+    def refuse(*_, **__):
+        raise ValueError("Max stack size exceeded for backtracking")
+
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        encoder = ByteLevelEncoder(f.read())
+    fast = encoder.encode("two  words\n")
+    monkeypatch.setattr(encoder.fast, "encode_to_numpy", refuse)
+    assert encoder.encode("two  words\n") == fast
+
+
 def test_combination_is_the_fullest():
     rng = random.Random(3)
     for _ in range(200):
