@@ -154,7 +154,7 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     gaps = F.split(text, ANY, -1)
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     joined = F.zip_with(gaps, F.transform(found, lambda v: pseudonym(v, key)), lambda g, v: F.concat(g, F.coalesce(v, F.lit(""))))
-    return docs.withColumn(column, F.when(text.rlike(ANY), F.array_join(joined, "")).otherwise(text))
+    return docs.withColumn(column, F.when(text.rlike("[0-9@]") & text.rlike(ANY), F.array_join(joined, "")).otherwise(text))
 
 
 def session_key(spark: SparkSession) -> str:
