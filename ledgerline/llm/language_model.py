@@ -62,6 +62,24 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> list[tuple[str, int]]:
+    """The most frequent words, at most ``most`` of them, down to a count that takes in all words above it.
+
+    The count comes from a small histogram, so no task sends words that the driver would drop.
+    """
+    level = F.floor(F.log2("n") * 32)
+    least, taken = None, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        taken += row["count"]
+        if taken > most:
+            break
+        least = row["level"]
+    if least is None:
+        return []
+    found = counts.where(level >= least).collect()
+    return sorted(((r["word"], r["n"]) for r in found), key=lambda r: (-r[1], r[0]))
+
+
 class Lexicon:
     """Symbols and counts of the frequent words. Symbol 0 ends a text, endings follow, then words."""
 
@@ -190,7 +208,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     counts = materialize(count_words(learned), "word_counts")
     n_texts = learned.count()
     n_words, n_kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = [(r[0], r[1]) for r in counts.orderBy(F.desc("n"), "word").limit(HELD_COUNTS).collect()]
+    frequent = frequent_words(counts, HELD_COUNTS)
     lexicon = spark.sparkContext.broadcast(Lexicon(frequent))
     total = n_words + n_texts
     size = total + SMOOTHING * (n_kinds + (n_texts > 0) + 1)
