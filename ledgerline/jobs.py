@@ -271,6 +271,10 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_retention(cohort_counts(spark, data_dir))
 
 
+def retention_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.retention_heatmap(cohort_retention(spark, data_dir))
+
+
 def retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.retention_summary(cohort_retention(spark, data_dir))
 
@@ -323,6 +327,10 @@ def rfm_metrics_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_metrics_describe(rfm_metrics(spark, data_dir))
 
 
+def rfm_combined_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.describe_numeric(rfm_scores(spark, data_dir), ["rfm_combined"]).drop("metric")
+
+
 def rfm_extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_extract_profile(order_values(spark, data_dir))
 
@@ -370,7 +378,8 @@ def rfm_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, r
 
 def monthly_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Marketplace(spark, data_dir)
-    return approx.monthly_customers_approx(m.orders, m.customers, m.items)
+    # Whether an order has items does not depend on how repeated items are cleaned.
+    return approx.monthly_customers_approx(m.orders, m.customers, read_raw(spark, data_dir, "order_items"))
 
 
 def rfm_monetary_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -480,7 +489,7 @@ def clean_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         out_dir,
         extra_metrics=(blanked,),
     )
-    top = quality.value_counts(out, "order_status", "orders").limit(50).collect()
+    top = quality.value_counts(out, "order_status", "orders").collect()
     log.info("orders per cleaned status: %s", [(r[0], r[1]) for r in top])
     return out
 

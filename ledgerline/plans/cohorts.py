@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import month_start
 from ledgerline.plans.dashboard import DEFAULT_WINDOW, AnalysisWindow
 
-# The window spans 20 months, so no month index exceeds 20.
-MAX_INDEX = 20
-
-
 def cohort_assign(
     orders: DataFrame, customers: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW
 ) -> DataFrame:
@@ -61,8 +57,8 @@ def cohort_counts(assigned: DataFrame) -> DataFrame:
     )
 
 
-def cohort_matrix(counts: DataFrame, max_index: int = MAX_INDEX) -> DataFrame:
-    """Counts pivoted to one row per cohort and one column per index 1..max_index.
+def cohort_matrix(counts: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Counts pivoted to one row per cohort and one column per month index that the window allows.
 
     The index values are passed explicitly, so every column exists even when
     no cohort reaches it and no pass over the data is needed to find them. An
@@ -70,7 +66,7 @@ def cohort_matrix(counts: DataFrame, max_index: int = MAX_INDEX) -> DataFrame:
     """
     cells = [
         F.max(F.when(F.col("cohort_index") == k, F.col("customers"))).alias(f"index_{k}")
-        for k in range(1, max_index + 1)
+        for k in range(1, window.months() + 1)
     ]
     return counts.groupBy("cohort_month").agg(*cells).orderBy("cohort_month")
 
@@ -92,6 +88,15 @@ def cohort_retention(counts: DataFrame) -> DataFrame:
     ).orderBy("cohort_month", "cohort_index")
 
 
+def retention_heatmap(retention: DataFrame, window: AnalysisWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The retention cells as a table: one row per cohort, one column per month index; NULL where nobody bought."""
+    cells = [
+        F.max(F.when(F.col("cohort_index") == k, F.col("retention_pct"))).alias(f"index_{k}")
+        for k in range(1, window.months() + 1)
+    ]
+    return retention.groupBy("cohort_month", "cohort_label").agg(*cells).orderBy("cohort_month")
+
+
 def retention_summary(retention: DataFrame) -> DataFrame:
     """Unweighted mean retention at indexes 2, 4 and 7 over the cohorts that reach them."""
 

@@ -80,6 +80,11 @@ class AnalysisWindow:
     def orders(self, orders: DataFrame) -> DataFrame:
         return in_scope(orders, self.status, self.start, self.end)
 
+    def months(self) -> int:
+        """Calendar months that the window touches."""
+        last = self.end - dt.timedelta(microseconds=1)
+        return (last.year - self.start.year) * 12 + last.month - self.start.month + 1
+
 
 DEFAULT_WINDOW = AnalysisWindow()
 

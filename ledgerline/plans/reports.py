@@ -268,9 +268,9 @@ def top_sellers(
 ) -> DataFrame:
     """The ``k`` sellers with the highest delivered price revenue, with their state.
 
-    Items are first summed per (seller, order), so a seller holding a large
-    share of all items reaches the seller join as one row per order, and the
-    distinct-order count becomes a plain count.
+    Items are first summed per (seller, order) and then per seller, so a
+    seller holding a large share of all items reaches the join with the
+    sellers as one row, and the distinct-order count becomes a plain count.
     """
     d = delivered(orders, status).select("order_id")
     per_order = (
@@ -279,9 +279,10 @@ def top_sellers(
         .agg(F.sum("price").alias("price_sum"))
     )
     s = sellers.select("seller_id", "seller_state")
-    g = per_order.join(s, "seller_id").groupBy("seller_id", "seller_state").agg(
+    per_seller = per_order.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("total_orders"), F.sum("price_sum").alias("revenue_exact")
     )
+    g = per_seller.join(s, "seller_id")
     return (
         g.orderBy(F.col("revenue_exact").desc_nulls_first(), F.col("seller_id").asc_nulls_last())
         .limit(k)

@@ -1,12 +1,7 @@
-"""Shared fixtures: one local Spark session and the test-table folders.
-
-The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
-``TEST_DATA_DIR`` environment variable.
-"""
+"""Shared fixtures: one local Spark session and a folder for each test."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -14,10 +9,6 @@ import pytest
 from ledgerline.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"].rstrip("/")
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="ledgerline-tests-")

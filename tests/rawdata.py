@@ -1,12 +1,19 @@
-"""Small raw tables built by the tests, written as Parquet in file order."""
+"""Where the test tables are, and small raw tables built by the tests, written as Parquet in file order."""
 
 from __future__ import annotations
 
+import os
+
 from ledgerline.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
 ORDER_COLUMNS = RAW_SCHEMAS["order_headers"].fieldNames()
 
 
+def data_root() -> str:
+    """The folder that holds the sf0.001, sf0.01, sf0.1 and odd table sets."""
+    return os.environ["TEST_DATA_DIR"].rstrip("/")
+
+
 def write_raw(spark, folder: str, table: str, rows: list[tuple]) -> None:
     """Write ``rows`` as the raw table ``table`` under ``folder``, keeping their order."""
     df = spark.createDataFrame(rows, RAW_SCHEMAS[table])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from conftest import data_root
 from pyspark.sql import functions as F
 
+from rawdata import data_root
+
 from ledgerline import jobs
 from ledgerline.functions.columns import fractional_days
 from ledgerline.plans.dashboard import DEFAULT_WINDOW

@@ -15,6 +15,8 @@ from ledgerline import jobs
 from ledgerline.functions.columns import round_ratio
 from ledgerline.operators.quality import DataQualityError
 from ledgerline.operators.quantiles import DuplicateEdgesError, bin_index, quintile_edges
+from ledgerline.plans import cohorts
+from ledgerline.plans.dashboard import AnalysisWindow
 from ledgerline.plans.rfm import frequency_score, segment_rule
 
 
@@ -376,3 +378,15 @@ def test_results_do_not_depend_on_time_zones(spark, workdir):
         ("last", dt.datetime(2018, 8, 1)),
     ]
     assert recency == {"u1": 1}
+
+
+def test_long_windows_keep_every_month_index(spark):
+    window = AnalysisWindow(dt.datetime(2016, 1, 1), dt.datetime(2018, 1, 1))
+    counts = spark.createDataFrame(
+        [(dt.datetime(2016, 1, 1), 1, 8), (dt.datetime(2016, 1, 1), 24, 2)],
+        "cohort_month timestamp_ntz, cohort_index int, customers long",
+    )
+    row = cohorts.cohort_matrix(counts, window).first()
+    assert (row.index_1, row.index_2, row.index_24) == (8, None, 2)
+    heat = cohorts.retention_heatmap(cohorts.cohort_retention(counts), window).first()
+    assert (heat.cohort_label, heat.index_1, heat.index_2, heat.index_24) == ("Jan 2016", 100.0, None, 25.0)

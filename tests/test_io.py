@@ -8,8 +8,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
-from conftest import data_root
-from rawdata import buyer, item, order, review, write_all
+from rawdata import data_root, buyer, item, order, review, write_all
 
 from ledgerline import jobs
 from ledgerline.operators.quality import DataQualityError

@@ -6,7 +6,8 @@ import contextlib
 import io
 
 import pytest
-from conftest import data_root
+
+from rawdata import data_root
 
 from ledgerline import jobs
 from ledgerline.sources.raw import read_raw

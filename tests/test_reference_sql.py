@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import pytest
 from compare import compare, duck_connection
-from conftest import data_root
+
+from rawdata import data_root
 
 from ledgerline import jobs
 from ledgerline.operators import cleaning_sql, quality_sql

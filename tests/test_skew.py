@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import pytest
 from compare import compare, duck_connection
-from conftest import data_root
 from pyspark.sql import functions as F
 
+from rawdata import data_root
+
 from ledgerline import jobs
 from ledgerline.plans import cohorts_sql, dashboard_sql, reports_sql, rfm_sql
 from ledgerline.sources.raw import read_raw
