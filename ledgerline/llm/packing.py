@@ -187,15 +187,25 @@ def training_sequences(docs: DataFrame, tokenizer_path: str | None = None, capac
     (of those pieces) and ids (little-endian unsigned 32-bit numbers).
     """
     tokens = with_token_ids(docs.select("doc_id", "text"), tokenizer_path)
-    placed = pack(materialize(cut_pieces(tokens, capacity), "pieces"), capacity)
+    pieces = materialize(cut_pieces(tokens, capacity), "pieces")
+    # A full piece is a sequence by itself and stays where it is; these sequences count down from -1.
+    full = pieces.where(F.col("length") == capacity).select(
+        (-1 - F.monotonically_increasing_id()).alias("sequence_id"),
+        F.col("length").alias("n_tokens"),
+        F.array("doc_id").alias("doc_ids"),
+        F.array("length").alias("lengths"),
+        "ids",
+    )
+    placed = pack(pieces.where(F.col("length") < capacity), capacity)
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    return placed.groupBy("sequence_id").agg(parts.alias("p")).select(
+    shared = placed.groupBy("sequence_id").agg(parts.alias("p")).select(
         "sequence_id",
         F.aggregate("p.length", F.lit(0).cast("long"), lambda a, b: a + b).alias("n_tokens"),
         F.col("p.doc_id").alias("doc_ids"),
         F.col("p.length").alias("lengths"),
         F.aggregate("p.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
     )
+    return full.union(shared)
 
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
