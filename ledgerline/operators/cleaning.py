@@ -74,8 +74,12 @@ def clean_orders(raw: DataFrame, keep_flag: bool = False, order_by: Sequence[str
 
 
 def clean_order_items(raw: DataFrame, order_by: Sequence[str] = FILE_ORDER) -> DataFrame:
-    """First row per item key, parsed shipping limit, gross value added."""
-    first = keep_first(raw, ["order_id", "order_item_id"], order_by)
+    """First row per item key, parsed shipping limit, gross value added.
+
+    Items are dealt by order before the first rows are chosen. Totals per order
+    and joins with orders then find them in place, without a second shuffle.
+    """
+    first = keep_first(raw.repartition("order_id"), ["order_id", "order_item_id"], order_by)
     return first.select(
         "order_id",
         "order_item_id",

@@ -203,8 +203,9 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], places: int = 2) ->
 def _report(table: str, checks: Sequence[tuple[str, str, Column]], df: DataFrame) -> DataFrame:
     """One row per (rule, column) with the count of rows where ``bad`` holds."""
     counts = df.agg(*[F.count_if(F.coalesce(bad, F.lit(False))).alias(f"c{i}") for i, (_, _, bad) in enumerate(checks)])
-    frames = [
-        counts.select(
+    # The single row of counts is unfolded, so the table is read once for all rules.
+    rows = [
+        F.struct(
             F.lit(table).alias("table_name"),
             F.lit(rule).alias("rule"),
             F.lit(column).alias("column_name"),
@@ -212,7 +213,7 @@ def _report(table: str, checks: Sequence[tuple[str, str, Column]], df: DataFrame
         )
         for i, (rule, column, _) in enumerate(checks)
     ]
-    return _union(frames)
+    return counts.select(F.inline(F.array(*rows)))
 
 
 def check_not_null(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:

@@ -41,6 +41,8 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, with_order: bool = T
     try:
         df = spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise MissingTableError(f"raw table {name!r} not found at {path}") from exc
     if with_order:
         df = df.select(

@@ -73,7 +73,11 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def warehouse_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One violation report for keys, references and lengths of all tables."""
+    """One violation report for keys, references, lengths and the rules of the cleaning jobs.
+
+    Reviews need an order and a score from 1 to 5, and items no negative
+    money: what a cleaning job refuses never reaches the warehouse.
+    """
     reports = []
     for table, df in tables.items():
         key = WAREHOUSE_KEYS.get(table)
@@ -81,6 +85,9 @@ def warehouse_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
             reports.append(quality.check_not_null(df, table, list(key)))
             reports.append(quality.check_unique(df, table, list(key)))
         reports.append(quality.check_lengths(df, table))
+    reports.append(quality.check_range(tables["order_reviews"], "order_reviews", "review_score", 1, 5))
+    reports.append(quality.check_not_null(tables["order_reviews"], "order_reviews", ["order_id"]))
+    reports.append(quality.check_non_negative(tables["order_items"], "order_items", ["price", "freight_value"]))
     reports.append(quality.check_references(tables, WAREHOUSE_REFERENCES))
     return quality.combine_reports(reports)
 

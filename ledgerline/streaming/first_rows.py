@@ -24,23 +24,19 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import quality
+from ledgerline.streaming.snapshots import read_table_or_none
 
 BUCKET = "_key_bucket"
 
 
-
-def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_first_rows(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path`` without its bucket column, or None before its first write."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df.drop(BUCKET)
+    df = read_table_or_none(spark, path)
+    return None if df is None else df.drop(BUCKET)
 
 
 def key_bucket(key: Sequence[str], buckets: int) -> Column:
@@ -77,10 +73,7 @@ class FirstRowAppender:
             if self.required:
                 quality.enforce(quality.check_not_null(batch, self.table, self.required))
             cleaned = self.clean(batch)
-            try:
-                existing = spark.read.parquet(self.target)
-            except AnalysisException:
-                existing = None
+            existing = read_table_or_none(spark, self.target)
             if self.buckets:
                 rows = cleaned.withColumn(BUCKET, key_bucket(self.key, self.buckets))
                 keys = [BUCKET, *self.key]

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators import cleaning
 from ledgerline.sources.schemas import RAW_SCHEMAS
-from ledgerline.streaming.first_rows import FirstRowAppender, read_table_or_none
+from ledgerline.streaming.first_rows import FirstRowAppender, read_first_rows
 from ledgerline.streaming.sources import ARRIVAL_ORDER, read_raw_stream
 
 
@@ -49,7 +49,7 @@ def start_orders_cleaning(
 
 def read_clean_orders(spark: SparkSession, target_dir: str) -> DataFrame:
     """The cleaned orders written so far, with the columns of the batch cleaning."""
-    df = read_table_or_none(spark, target_dir)
+    df = read_first_rows(spark, target_dir)
     if df is None:
         raise FileNotFoundError(f"no cleaned orders at {target_dir} yet")
     return df.select(*RAW_SCHEMAS["order_headers"].fieldNames())

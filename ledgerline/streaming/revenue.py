@@ -30,8 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions.columns import month_start, ntz_literal
 from ledgerline.operators import cleaning
 from ledgerline.plans.dashboard import DEFAULT_WINDOW, AnalysisWindow, monthly_revenue
-from ledgerline.streaming.first_rows import FirstRowAppender, read_table_or_none
-from ledgerline.streaming.snapshots import latest_snapshot, latest_version, snapshot_path
+from ledgerline.streaming.first_rows import FirstRowAppender, read_first_rows
+from ledgerline.streaming.snapshots import latest_snapshot, latest_version, write_snapshot
 from ledgerline.streaming.sources import ARRIVAL_ORDER, read_raw_stream
 
 
@@ -65,7 +65,7 @@ class MonthlyRevenueStream:
     # Cleaned tables -------------------------------------------------------
 
     def _orders(self) -> DataFrame | None:
-        return read_table_or_none(self.spark, self.table_dir("order_headers"))
+        return read_first_rows(self.spark, self.table_dir("order_headers"))
 
     def _touched_months(self, table: str, rows: DataFrame) -> list[dt.datetime]:
         """Purchase months of the orders a batch's rows can change (a bounded, calendar-sized list)."""
@@ -91,10 +91,10 @@ class MonthlyRevenueStream:
             return
         spark = self.spark
         orders = self._orders()
-        items = read_table_or_none(spark, self.table_dir("order_items"))
-        buyers = read_table_or_none(spark, self.table_dir("buyers"))
+        items = read_first_rows(spark, self.table_dir("order_items"))
+        buyers = read_first_rows(spark, self.table_dir("buyers"))
         version = latest_version(spark, self.result_dir)
-        previous = None if version is None else spark.read.parquet(snapshot_path(self.result_dir, version))
+        previous = None if version is None else latest_snapshot(spark, self.result_dir)
         touched = F.lit(False)
         for m in months:
             touched = touched | (
@@ -112,9 +112,7 @@ class MonthlyRevenueStream:
             return
         merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         # A new snapshot next to the previous ones; readers take the latest.
-        merged.orderBy("order_month").coalesce(1).write.parquet(
-            snapshot_path(self.result_dir, 0 if version is None else version + 1)
-        )
+        write_snapshot(merged.orderBy("order_month"), self.result_dir, 0 if version is None else version + 1)
 
     def _on_batch(self, table: str):
         def handle(rows: DataFrame) -> None:

@@ -18,8 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators.cleaning import prepare_reviews
 from ledgerline.plans.reports import review_shares
 from ledgerline.sources.schemas import RAW_SCHEMAS
-from ledgerline.streaming.first_rows import read_table_or_none
-from ledgerline.streaming.snapshots import latest_snapshot, snapshot_path
+from ledgerline.streaming.snapshots import latest_snapshot, write_snapshot
 from ledgerline.streaming.sources import read_raw_stream
 
 
@@ -56,9 +55,7 @@ def start_review_distribution(
         # Complete mode: the batch holds the whole table, a few rows per score.
         # Each micro-batch adds a snapshot; nothing earlier is replaced, and a
         # replayed batch finds its snapshot already written.
-        path = snapshot_path(target_dir, batch_id)
-        if read_table_or_none(spark, path) is None:
-            batch.write.parquet(path)
+        write_snapshot(batch, target_dir, batch_id)
 
     writer = (
         counts.writeStream.outputMode("complete")

@@ -8,7 +8,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
-from rawdata import data_root, buyer, item, order, review, write_all
+from rawdata import buyer, data_root, item, order, review, write_all, write_raw
 
 from ledgerline import jobs
 from ledgerline.operators.quality import DataQualityError
@@ -100,6 +100,23 @@ def test_warehouse_load_refuses_orphans(spark, workdir):
         jobs.warehouse_load(spark, folder, database=f"wh_{uuid.uuid4().hex[:8]}", location=f"{workdir}/wh")
 
 
+@pytest.mark.parametrize(
+    "table, row",
+    [
+        ("order_reviews", review("r1", "o1", 6)),
+        ("order_reviews", review("r1", None, 5)),
+        ("order_items", item("o1", 1, "-10.00", product="p1", seller="s1")),
+    ],
+)
+def test_warehouse_load_refuses_what_cleaning_refuses(spark, workdir, table, row):
+    folder = _small_marketplace(spark, f"{workdir}/raw")
+    db = f"wh_{uuid.uuid4().hex[:8]}"
+    write_raw(spark, folder, table, [row])
+    with pytest.raises(DataQualityError):
+        jobs.warehouse_load(spark, folder, database=db, location=f"{workdir}/wh")
+    assert not spark.catalog.databaseExists(db)
+
+
 def test_append_by_name_and_refusal_leaves_table_unchanged(spark, workdir):
     folder = _small_marketplace(spark, f"{workdir}/raw")
     cleaned = jobs.clean_orders(spark, folder)

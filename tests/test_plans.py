@@ -7,10 +7,12 @@ import io
 
 import pytest
 
+from pyspark.sql import functions as F
 from rawdata import data_root
 
 from ledgerline import jobs
 from ledgerline.sources.raw import read_raw
+from ledgerline.operators.cleaning import clean_order_items
 from ledgerline.operators.dedup import keep_first
 
 
@@ -53,6 +55,12 @@ def test_keep_first_limits_rows_before_the_shuffle(spark):
     assert "WindowGroupLimit" in text
 
 
+def test_items_are_shuffled_once_for_totals_per_order(spark):
+    items = clean_order_items(read_raw(spark, f"{data_root()}/sf0.001", "order_items"))
+    text = plan_text(items.groupBy("order_id").agg(F.sum("total_item_value")))
+    assert text.count("\nArguments: hashpartitioning(") == 1
+
+
 def test_cohort_minimum_is_an_aggregate_not_a_customer_window(spark):
     text = plan_text(jobs.cohort_assign(spark, f"{data_root()}/sf0.001"))
     assert "customer_unique_id" in text

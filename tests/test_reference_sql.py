@@ -102,8 +102,8 @@ ORDERED = {
     "review_score_by_category",
 }
 
-# The odd tables break rules that these cleaning jobs must refuse.
-REFUSED_ON_ODD = {"clean_reviews"}
+# The odd tables break rules that these jobs must refuse.
+REFUSED_ON_ODD = {"clean_reviews", "warehouse_load"}
 
 _connections: dict[str, object] = {}
 

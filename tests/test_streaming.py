@@ -5,6 +5,8 @@ Every table here is built by the test; ids are short made-up strings.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from compare import mismatches
 from rawdata import buyer, item, order, review, write_all
@@ -14,6 +16,7 @@ from ledgerline.sources.schemas import RAW_SCHEMAS
 from ledgerline.streaming.orders import read_clean_orders, start_orders_cleaning
 from ledgerline.streaming.reviews import read_review_distribution, start_review_distribution
 from ledgerline.streaming.revenue import MonthlyRevenueStream
+from ledgerline.streaming.snapshots import latest_version
 
 
 def arrive(spark, folder: str, table: str, rows: list[tuple]) -> None:
@@ -84,6 +87,18 @@ def test_review_distribution_stream_counts_repeats_once(spark, workdir):
     assert got == [(1, 1, 25.0), (4, 1, 25.0), (5, 2, 50.0)]
 
 
+def test_review_distribution_recovers_from_a_half_written_snapshot(spark, workdir):
+    src, out = f"{workdir}/src", f"{workdir}/out"
+    arrive(spark, src, "order_reviews", [review("r1", "o1", 5)])
+    left_by_crash = Path(out, "version=000000000000", "attempt=1", "_temporary", "0", "task_1")
+    left_by_crash.mkdir(parents=True)
+    (left_by_crash / "part-00000.parquet").write_bytes(b"PAR1")
+    assert latest_version(spark, out) is None
+    run(start_review_distribution(spark, src, out, f"{workdir}/ckpt"))
+    assert latest_version(spark, out) == 0
+    assert [tuple(r) for r in read_review_distribution(spark, out).collect()] == [(5, 1, 100.0)]
+
+
 def test_review_distribution_stream_fails_on_bad_score(spark, workdir):
     src = f"{workdir}/src"
     arrive(spark, src, "order_reviews", [review("r1", "o1", 7)])
