@@ -23,7 +23,11 @@ ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DATE = r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d)"
 PHONE = r"(?:(?<![\w+])\+\d{1,3}[ .-]?)?(?<![\w.])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
+# Digit groups in a row, 13 digits or more; a group that starts a value of another kind ends the row.
+GROUP = r"\d++(?!\w|-[A-Za-z_])"
+CARD = rf"(?<![\w-])(?=\d(?:[ -]?\d){{12}}){GROUP}(?:[ -](?!{DATE}|{SOCIAL}|{PHONE}|{ADDRESS}){GROUP})*+"
+# How a card number is written beside other numbers: four digits or more, then groups of three or more, the last of any size.
+CARD_GROUPS, MOST_GROUPS = r"^\d{4,}(?:[ -]\d{3,})*(?:[ -]\d+)?$", 6
 ANY = "|".join([EMAIL, DATE, SOCIAL, PHONE, ADDRESS, CARD])
 
 # Dates from 1900-01-01 to 2099-12-31 are permuted among themselves: 17 * 4297 days.
@@ -98,12 +102,45 @@ def luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(places, F.lit(0), add)
 
 
-def _card(value: Column, key: str) -> Column:
+def _is_card(value: Column) -> Column:
     digits = F.regexp_replace(value, "[ -]", "")
-    # The last digit is the check digit; it follows from the permuted others, in the old places.
-    body = permute_text(F.substr(value, F.lit(1), F.length(value) - 1), key)
-    check = (10 - luhn_sum(F.regexp_replace(body, "[ -]", ""), 0) % 10) % 10
-    return F.when(luhn_sum(digits, 1) % 10 == 0, F.concat(body, check.cast("string"))).otherwise(value)
+    return F.when(F.length(digits).between(13, 19), luhn_sum(digits, 1) % 10 == 0).otherwise(False)
+
+
+def _card_parts(row: Column) -> Column:
+    """Cut a row of digit groups into an array where each card number stands alone; the leftmost and longest ones win."""
+    # Groups and separators in turn, so that groups have even places.
+    tokens = F.regexp_extract_all(row, F.lit(r"\d+|[ -]"), F.lit(0))
+
+    def joined(start: Column, length: Column) -> Column:
+        return F.array_join(F.slice(tokens, start + 1, length), "")
+
+    def step(s: Column, group: Column) -> Column:
+        start = group * 2
+        sizes = F.sequence(F.least(F.lit(MOST_GROUPS), F.floor((F.size(tokens) - start + 1) / 2).cast("int")), F.lit(1), F.lit(-1))
+        cards = F.filter(sizes, lambda n: joined(start, n * 2 - 1).rlike(CARD_GROUPS) & _is_card(joined(start, n * 2 - 1)))
+
+        def with_card(n: Column) -> Column:
+            parts = F.array(joined(s["next"], start - s["next"]), joined(start, n * 2 - 1))
+            return F.struct(F.concat(s["parts"], parts).alias("parts"), (start + n * 2 - 1).alias("next"))
+
+        # At most one element, so that the search is worked out once.
+        return F.when(start < s["next"], s).otherwise(F.coalesce(F.get(F.transform(F.slice(cards, 1, 1), with_card), F.lit(0)), s))
+
+    groups = F.sequence(F.lit(0), F.floor(F.size(tokens) / 2).cast("int"))
+    none = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("next"))
+    return F.aggregate(groups, none, step, lambda s: F.concat(s["parts"], F.array(joined(s["next"], F.size(tokens)))))
+
+
+def _card(value: Column, key: str) -> Column:
+    def renumbered(card: Column) -> Column:
+        # The last digit is the check digit; it follows from the permuted others, in the old places.
+        body = permute_text(F.substr(card, F.lit(1), F.length(card) - 1), key)
+        check = (10 - luhn_sum(F.regexp_replace(body, "[ -]", ""), 0) % 10) % 10
+        return F.concat(body, check.cast("string"))
+
+    parts = F.when(_is_card(value), F.array(value)).otherwise(_card_parts(value))
+    return F.array_join(F.transform(parts, lambda p: F.when(_is_card(p), renumbered(p)).otherwise(p)), "")
 
 
 def _address(value: Column, key: str) -> Column:
@@ -147,8 +184,8 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
 
     Replaced are e-mail addresses (the part before the @), North American
     phone and social security numbers, IPv4 addresses, card numbers with a
-    right check digit, and dates from 1900 to 2099. NULL stays NULL, and texts
-    without such values stay as they are.
+    right check digit, also beside other numbers, and dates from 1900 to 2099.
+    NULL stays NULL, and texts without such values stay as they are.
     """
     text = F.col(f"`{column}`").cast("string")
     gaps = F.split(text, ANY, -1)

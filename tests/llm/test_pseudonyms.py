@@ -58,3 +58,27 @@ def test_long_values_and_extra_columns(make_docs):
     row = pseudonymise(make_docs([f"to {address}"]).withColumn("l", F.lit(1)), KEY).first()
     assert row.l == 1 and re.fullmatch(r"to [a-z]{60}@example\.org", row.text) and address not in row.text
     assert pseudonymise(make_docs([]), KEY).count() == 0
+
+
+def test_cards_beside_other_numbers(make_docs):
+    # Card numbers made up for the test, beside a security code, an expiry date, a count, a birthday and another card.
+    texts = [
+        "4111 1111 1111 1111 123",
+        "4111 1111 1111 1111 12/27",
+        "12 4111111111111111",
+        "12 1984-02-29 4111 1111 1111 1111",
+        "7 5500-0000-0000-0004 4111 1111 1111 1111 3rd",
+    ]
+    rows = {r.doc_id: r.text for r in pseudonymise(make_docs(texts), KEY).collect()}
+    assert [shape(rows[i]) for i in range(5)] == [shape(t) for t in texts]
+    cards = [rows[0][:19], rows[1][:19], rows[2][3:], rows[3][14:], rows[4][2:21], rows[4][22:41]]
+    assert all(luhn(card) for card in cards)
+    assert cards[0] == cards[1] == cards[3] == cards[5] != "4111 1111 1111 1111"
+    assert cards[2] != "4111111111111111" and cards[4] != "5500-0000-0000-0004"
+    assert (rows[0][19:], rows[1][19:], rows[2][:3], rows[4][:2], rows[4][41:]) == (" 123", " 12/27", "12 ", "7 ", " 3rd")
+    assert "1984-02-29" not in rows[3]
+
+
+def test_rows_of_numbers_without_a_card_stay(make_docs):
+    texts = ["12 15 18 20 22 30 41 44 51 60 62 70 " * 50, "4111 1111 1111 1112 12", "1234567890123456-A 12"]
+    assert [r.text for r in pseudonymise(make_docs(texts), KEY).orderBy("doc_id").collect()] == texts
