@@ -22,13 +22,20 @@ EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DATE = r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d)"
 PHONE = r"(?:(?<![\w+])\+\d{1,3}[ .-]?)?(?<![\w.])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+# 7 to 12 digits after the country code. A card number or date that follows the phone number is not part of it.
+NUMBER = rf"(?:\(0\) ?)?\(?\d(?:\)?(?:[ ./-](?!{DATE}))?\(?\d){{6,11}}"
+INTERNATIONAL = (
+    rf"(?<![\w+])\+(?!1[ .-]?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}(?!\w)){COUNTRY}[ .-]?"
+    rf"(?:{NUMBER}(?=[ -]\d{{4}}(?:[ -]?\d{{4}}){{3}}(?!\w))|{NUMBER}(?!\w))"
+)
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 # Digit groups in a row, 13 digits or more; a group that starts a value of another kind ends the row.
 GROUP = r"\d++(?!\w|-[A-Za-z_])"
 CARD = rf"(?<![\w-])(?=\d(?:[ -]?\d){{12}}){GROUP}(?:[ -](?!{DATE}|{SOCIAL}|{PHONE}|{ADDRESS}){GROUP})*+"
 # How a card number is written beside other numbers: four digits or more, then groups of three or more, the last of any size.
 CARD_GROUPS, MOST_GROUPS = r"^\d{4,}(?:[ -]\d{3,})*(?:[ -]\d+)?$", 6
-ANY = "|".join([EMAIL, DATE, SOCIAL, PHONE, ADDRESS, CARD])
+ANY = "|".join([EMAIL, DATE, SOCIAL, INTERNATIONAL, PHONE, ADDRESS, CARD])
 
 # Dates from 1900-01-01 to 2099-12-31 are permuted among themselves: 17 * 4297 days.
 FIRST_DAY, DATE_SIDES = "1900-01-01", (17, 4297)
@@ -169,12 +176,12 @@ def _date(value: Column, key: str) -> Column:
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one matched value; a value that fails its validation is returned as it is."""
-    country = F.regexp_extract(value, r"^\+\d{1,3}[ .-]?", 0)
+    country = F.regexp_extract(value, rf"^\+{COUNTRY}[ .-]?(?:\(0\) ?)?", 0)
     return (
         F.when(value.contains("@"), F.concat(permute_text(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1)))
         .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
         .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
-        .when(value.rlike(f"^(?:{PHONE}|{SOCIAL})$"), F.concat(country, permute_text(F.substr(value, F.length(country) + 1), key)))
+        .when(value.startswith("+") | value.rlike(f"^(?:{PHONE}|{SOCIAL})$"), F.concat(country, permute_text(F.substr(value, F.length(country) + 1), key)))
         .otherwise(_card(value, key))
     )
 
@@ -182,10 +189,11 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """Replace personal data in ``column``; all columns and rows stay.
 
-    Replaced are e-mail addresses (the part before the @), North American
-    phone and social security numbers, IPv4 addresses, card numbers with a
-    right check digit, also beside other numbers, and dates from 1900 to 2099.
-    NULL stays NULL, and texts without such values stay as they are.
+    Replaced are e-mail addresses (the part before the @), phone numbers with
+    a country code (which stays) or in North American groups, US social
+    security numbers, IPv4 addresses, card numbers with a right check digit,
+    also beside other numbers, and dates from 1900 to 2099. NULL stays NULL,
+    and texts without such values stay as they are.
     """
     text = F.col(f"`{column}`").cast("string")
     gaps = F.split(text, ANY, -1)

@@ -82,3 +82,16 @@ def test_cards_beside_other_numbers(make_docs):
 def test_rows_of_numbers_without_a_card_stay(make_docs):
     texts = ["12 15 18 20 22 30 41 44 51 60 62 70 " * 50, "4111 1111 1111 1112 12", "1234567890123456-A 12"]
     assert [r.text for r in pseudonymise(make_docs(texts), KEY).orderBy("doc_id").collect()] == texts
+
+
+def test_international_phone_numbers(make_docs):
+    # Phone and card numbers made up for the test.
+    numbers = ["+33 1 42 68 53 00", "+49 30 1234567", "+49 (0)30 1234567", "+34912345678", "+1 988 555 2485", "+352 26 12 34 56"]
+    texts = [f"Tel. {n}, 12 apples" for n in numbers] + ["+45 12 34 56 78 4111 1111 1111 1111", "a +5 b, 3+4 1234567, +33 1 42"]
+    rows = [r.text for r in pseudonymise(make_docs(texts), KEY).orderBy("doc_id").collect()]
+    assert [shape(r) for r in rows] == [shape(t) for t in texts]
+    for number, text, row in zip(numbers, texts, rows, strict=False):
+        assert number not in row and row.endswith(", 12 apples") and row[:7] == text[:7]
+    assert rows[2].startswith("Tel. +49 (0)")
+    assert "12 34 56 78" not in rows[6] and luhn(rows[6][-19:]) and rows[6][-19:] != "4111 1111 1111 1111"
+    assert rows[7] == texts[7]
