@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import byte_values, map_texts
+from ledgerline.llm.language_codes import language_code
 from ledgerline.session import materialize
 
 # Hashed sequences of three bytes; the size of one language's profile.
@@ -40,11 +41,6 @@ def sequence_buckets(text: bytes) -> np.ndarray:
     return (key >> np.uint32(18)).astype(np.int64)
 
 
-def language_code(declared: Column) -> Column:
-    """The two-letter language of a declaration such as ``en-GB``; NULL for anything else."""
-    return F.nullif(F.regexp_extract(F.lower(F.trim(declared)), "^([a-z]{2})(?:[-_].*)?$", 1), F.lit(""))
-
-
 def language_profiles(docs: DataFrame) -> DataFrame:
     """Counts of hashed letter sequences per declared language: declared, bucket, n."""
 
@@ -84,14 +80,15 @@ def identify_languages(docs: DataFrame, declared: Column, host: Column, text: Co
     address's host or any other name of the source; both may be NULL. Returns
     ``row`` (a struct with the input columns), language and confidence (its
     posterior). Without letters, or below ``MIN_POSTERIOR``, the language is
-    "und". A corpus that declares no language at all has only "und".
+    "und". In a corpus that declares no language at all there is nothing to
+    judge by: all are "und", and texts with letters have NULL as confidence.
     """
     text = F.col("text") if text is None else text
     columns = [F.col(f"`{c}`") for c in docs.columns]
     rows = docs.select(
         F.struct(*columns).alias("row"), text.cast("string").alias("text"), language_code(declared).alias("declared"), F.lower(host).alias("host")
     )
-    # At most 26 * 26 languages, whatever the size of the corpus.
+    # As many as there are language codes at most, whatever the size of the corpus.
     total = {r[0]: r[1] for r in rows.where("declared is not null").groupBy("declared").count().collect()}
     languages = sorted(total)
     place = {language: i for i, language in enumerate(languages)}
@@ -117,7 +114,7 @@ def identify_languages(docs: DataFrame, declared: Column, host: Column, text: Co
             buckets = sequence_buckets(value)
             if not len(buckets) or not languages:
                 found.append(UNKNOWN)
-                sure.append(0.0)
+                sure.append(None if len(buckets) else 0.0)
                 continue
             if hosts[i] not in priors:
                 priors[hosts[i]] = np.log(smoothed(batch["host_n"][i].as_py(), smoothed(batch["suffix_n"][i].as_py(), everywhere)))
@@ -135,17 +132,25 @@ def identify_languages(docs: DataFrame, declared: Column, host: Column, text: Co
     return map_texts(rows.join(hosts, "host", "left"), identify, "language string, confidence double", keep=["row"])
 
 
+def _kept() -> Column:
+    return (F.col("language") != UNKNOWN) | F.col("confidence").isNull()
+
+
 def known_languages(docs: DataFrame) -> DataFrame:
-    """Drop documents whose language cannot be told and correct ``lang`` in the others; all columns stay."""
-    found = identify_languages(docs, F.col("lang"), F.col("source")).where(F.col("language") != UNKNOWN)
-    return found.select(F.col("row").withField("lang", F.col("language")).alias("row")).select("row.*")
+    """Drop documents whose language cannot be told and correct ``lang`` in the others; all columns stay.
+
+    If the corpus declares no language, all documents with letters stay as they are.
+    """
+    found = identify_languages(docs, F.col("lang"), F.col("source")).where(_kept())
+    lang = F.when(F.col("confidence").isNull(), F.col("row.lang")).otherwise(F.col("language"))
+    return found.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, and whether it could be told."""
+    """The language of every document, and whether the corpus keeps it."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang", "source")
     found = identify_languages(docs, F.col("lang"), F.col("source"))
-    return found.select("row.doc_id", "language", "confidence", (F.col("language") != UNKNOWN).alias("kept"))
+    return found.select("row.doc_id", "language", "confidence", _kept().alias("kept"))
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from ledgerline.llm.language_codes import language_code
 from ledgerline.llm.language_id import identify_languages, known_languages
 
 SCHEMA = "doc_id long, text string, lang string, source string, language string"
@@ -43,4 +44,28 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert [r.doc_id for r in kept.where("doc_id >= 900 or doc_id is null").collect()] == [None]
     assert known_languages(docs.limit(0)).count() == 0
-    assert known_languages(docs.withColumn("lang", F.lit(None).cast("string"))).count() == 0
+
+
+def test_corpus_without_declared_languages_stays(spark):
+    odd = [(900, None, None, None, None), (901, "", "en", "a", None), (902, "123 !!", "en", None, None)]
+    for lang in (None, "??"):
+        docs = spark.createDataFrame(corpus() + odd, SCHEMA).withColumn("lang", F.lit(lang).cast("string"))
+        kept = known_languages(docs).select("doc_id", "lang").collect()
+        assert sorted(kept) == [(i, lang) for i in range(240)]
+
+
+def test_codes_and_names_of_languages(spark):
+    expected = {
+        "en-GB": "en", " ENG ": "en", "English": "en", "ger": "de", "deu_AT": "de", "fil": "fil", "Cebuano": "ceb",
+        "Scottish Gaelic": "gd", "und": None, "mul": None, "??": None, "": None, None: None,
+    }
+    rows = spark.createDataFrame([(k,) for k in expected], "declared string").select("declared", language_code(F.col("declared")).alias("code"))
+    assert {r.declared: r.code for r in rows.collect()} == expected
+
+
+def test_languages_with_long_codes(spark):
+    longer = {"en": "English", "de": "deu", "fr": "fil", None: None}
+    docs = spark.createDataFrame([(i, text, longer.get(lang), host, true) for i, text, lang, host, true in corpus()], SCHEMA)
+    rows = known_languages(docs).select("lang", "language").collect()
+    assert len(rows) >= 235
+    assert sum(found == {"fr": "fil"}.get(true, true) for found, true in rows) >= 0.98 * len(rows)
