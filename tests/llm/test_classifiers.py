@@ -61,3 +61,11 @@ def test_sample_is_bounded_by_rows_and_characters(spark, make_docs):
     assert {r["label"]: r["count"] for r in labelled_sample(docs, labels, "toxic", 7).groupBy("label").count().collect()} == {0: 7, 1: 7}
     sample = labelled_sample(docs, labels, "toxic", 50, 4000)
     assert 0 < sample.agg(F.sum(F.length("text"))).first()[0] <= 4000
+
+
+def test_bounded_sample_keeps_long_texts(spark, make_docs):
+    docs = make_docs(["x" * (100 if i % 2 else 1000) for i in range(400)])
+    labels = spark.createDataFrame([(i, i // 2 % 2) for i in range(400)], "doc_id long, toxic int")
+    sizes = [len(r.text) for r in labelled_sample(docs, labels, "toxic", 200, 60_000).collect()]
+    assert 50_000 < sum(sizes) <= 60_000
+    assert 0.3 < sizes.count(1000) / len(sizes) < 0.7
