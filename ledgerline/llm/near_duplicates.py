@@ -1,8 +1,8 @@
 """Near-duplicate detection by MinHash with tensored banding.
 
 Two small collections of bands are computed for each text, and every pair of a
-band from the one and a band from the other forms a table key: a hundred
-tables from twenty bands. Texts that share a key become candidates, and each
+band from the one and a band from the other forms a table key: 256 tables
+from 32 bands. Texts that share a key become candidates, and each
 group of candidates is compared on full shingle sets, so every reported link
 is exact. Texts with equal sets are compared once, whatever their number, and
 groups too large for one task are split into blocks that meet pairwise.
@@ -23,8 +23,8 @@ SHINGLE_WORDS = 5
 # Two texts are near duplicates if their shared shingles are this percentage of all their shingles.
 MIN_PERCENT = 80
 # Bands in each of the two collections, and minimum hashes in a band. Two texts that share
-# 80 % (85 %) of their shingles have a common table key with a probability of 0.989 (0.999).
-BANDS, BAND_HASHES = 10, 4
+# 80 % (85 %) of their shingles have a common table key with a probability of 0.9996 (0.99998).
+BANDS, BAND_HASHES = 16, 4
 # Shingles that one comparing task takes on.
 BLOCK_SHINGLES = 500_000
 

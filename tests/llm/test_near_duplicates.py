@@ -5,7 +5,7 @@ import random
 import pytest
 
 from ledgerline.llm import near_duplicates
-from ledgerline.llm.near_duplicates import connected, drop_near_duplicates, near_duplicate_groups
+from ledgerline.llm.near_duplicates import connected, drop_near_duplicates, near_duplicate_groups, with_signatures
 
 
 def shingles(text):
@@ -61,3 +61,13 @@ def test_connected_paths(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 99), (99, 98)]
     rows = {r.node: r.component for r in connected(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert rows == {i: 0 for i in range(41)} | {98: 98, 99: 98, 100: 98}
+
+
+def test_pairs_at_the_threshold_share_a_key(make_docs):
+    # 44 common words and 5 of its own for each text: 40 of 50 shingles are shared.
+    texts = [" ".join([f"w{pair}-{i}" for i in range(44)] + [f"{side}{pair}-{i}" for i in range(5)]) for pair in range(3000) for side in "ab"]
+    rows = {r.doc_id: r for r in with_signatures(make_docs(texts)).collect()}
+    missed = sum(
+        not all(set(rows[i][side]) & set(rows[i + 1][side]) for side in ("left_bands", "right_bands")) for i in range(0, len(texts), 2)
+    )
+    assert missed <= 6
