@@ -5,7 +5,7 @@ band from the one and a band from the other forms a table key: 256 tables
 from 32 bands. Texts that share a key become candidates, and each
 group of candidates is compared on full shingle sets, so every reported link
 is exact. Texts with equal sets are compared once, whatever their number, and
-groups too large for one task are split into blocks that meet pairwise.
+groups too large for one task are split into blocks.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ MIN_PERCENT = 80
 # 80 % (85 %) of their shingles have a common table key with a probability of 0.9996 (0.99998).
 BANDS, BAND_HASHES = 16, 4
 # Shingles that one comparing task takes on.
-BLOCK_SHINGLES = 500_000
+BLOCK_SHINGLES = 200_000
 
 _RANDOM = np.random.default_rng(20).integers(1, 2**63, 2 * BANDS * BAND_HASHES + 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WORD_FACTORS, _MIX, _HASH_FACTORS = _RANDOM[:14], _RANDOM[14], _RANDOM[16:]
@@ -108,15 +108,17 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def link_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join all texts of a group which near-duplicate links connect, found on full sets."""
+    """Links that join all texts of a group which near-duplicate links connect, found on full sets.
+
+    A text that no earlier one is linked to is compared with all others at
+    once, so copies of one text cost a single comparison each. What then lies
+    outside the largest set of connected texts is compared with all as well.
+    """
     sizes = np.array([len(s) for s in sets])
-    shingles, inverse = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(inverse, kind="stable")
-    ends = np.cumsum(np.bincount(inverse, minlength=len(shingles)))
-    postings = np.split(owner[order], ends[:-1])
-    own = np.split(inverse, np.cumsum(sizes)[:-1])
+    shingles, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
     parent = list(range(len(sets)))
+    links, seen, asked = [], np.zeros(len(sets), dtype=bool), np.zeros(len(sets), dtype=bool)
 
     def root(i: int) -> int:
         while parent[i] != i:
@@ -124,17 +126,97 @@ def link_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tupl
             i = parent[i]
         return i
 
-    links = []
-    for i, mine in enumerate(own):
-        shared = np.bincount(np.concatenate([postings[s] for s in mine]), minlength=len(sets))[:i]
-        for j in np.flatnonzero(100 * shared >= percent * (sizes[i] + sizes[:i] - shared)):
-            a, b = root(i), root(int(j))
+    def link(i: int) -> None:
+        mine = np.zeros(len(shingles), dtype=np.int32)
+        mine[codes[starts[i] : starts[i] + sizes[i]]] = 1
+        shared = np.add.reduceat(mine[codes], starts)
+        near = np.flatnonzero(100 * shared >= percent * (sizes[i] + sizes - shared))
+        seen[near], asked[i] = True, True
+        for j in near.tolist():
+            a, b = root(i), root(j)
             if a != b:
                 parent[a] = b
-                links.append((ids[i], ids[int(j)]))
+                links.append((ids[i], ids[j]))
+
+    for i in range(len(sets)):
+        if not seen[i]:
+            link(i)
+    largest = np.bincount([root(i) for i in range(len(sets))]).argmax()
+    for i in np.flatnonzero(~asked).tolist():
+        if root(i) != root(int(largest)):
+            link(i)
     return links
 
 
+def candidate_links(classes: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all texts sharing a table key; ``classes`` has first_id and bands l and r.
+
+    Most texts share no band with another, so only bands that occur in two
+    texts are combined into keys. Each text is linked to the smallest of the
+    leaders of its keys, and that one to the other leaders.
+    """
+    parts = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bands = classes.select("first_id", F.posexplode(F.concat("l", "r")).alias("place", "band"))
+    shared = bands.groupBy("place", "band").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")).where("low < high")
+    band = F.xxhash64("place", "band")
+    sides = bands.join(shared.select("place", "band"), ["place", "band"]).groupBy("first_id").agg(
+        F.collect_list(F.when(F.col("place") < BANDS, band)).alias("l"), F.collect_list(F.when(F.col("place") >= BANDS, band)).alias("r")
+    )
+    sides = materialize(sides.where("size(l) > 0 and size(r) > 0").repartition(parts, "first_id"), "shared-bands")
+
+    keys = F.flatten(F.transform("l", lambda a: F.transform("r", lambda b: F.xxhash64(a, b))))
+    keyed = sides.select("first_id", F.explode(keys).alias("key"))
+    leaders = keyed.groupBy("key").agg(F.min("first_id").alias("leader"), F.max("first_id").alias("high")).where("leader < high")
+    led = keyed.join(leaders.drop("high"), "key").groupBy("first_id").agg(F.collect_set("leader").alias("leaders"))
+    ends = F.explode(F.array_append("leaders", F.col("first_id")))
+    return led.select(ends.alias("a"), F.array_min("leaders").alias("b")).where("a <> b").distinct()
+
+
+def confirmed_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between near duplicates among candidates, found on the full shingle sets of their texts.
+
+    ``members`` has doc_id, size (shingles) and component (the group's smallest
+    doc_id). Large groups are split into blocks that all hold the group's first
+    text, and its near duplicates are done with. Only if others are left are
+    these, in blocks, compared with every block of the group.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by("doc_id").combine_chunks()
+        sets = shingle_sets([v for column in group["text"].chunks for v in byte_values(column)])
+        rows = [(i, s) for i, s in zip(group["doc_id"].to_pylist(), sets, strict=True) if len(s)]
+        links = link_sets([i for i, _ in rows], [s for _, s in rows], percent) if len(rows) > 1 else []
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    def block(blocks):
+        return F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+
+    def every(blocks):
+        return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+    def blocks_of(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias(name))
+
+    members = materialize(members.join(blocks_of(members, "blocks"), "component"), "candidates")
+    first = F.when(F.col("doc_id") == F.col("component"), every("blocks")).otherwise(F.array(block("blocks")))
+    placed = texts.join(members.select("doc_id", "component", F.explode(first).alias("block")), "doc_id")
+    links = materialize(placed.groupBy("component", "block").applyInArrow(compare, "a long, b long"), "confirmed")
+
+    split = members.where("blocks > 1")
+    if split.isEmpty():
+        return links
+    done = connected(links).where("node <> component").select(F.col("node").alias("doc_id"), "component")
+    left = split.where("doc_id <> component").join(done, ["doc_id", "component"], "left_anti")
+    left = materialize(left.join(blocks_of(left, "rests"), "component"), "left-over")
+    rests = left.select("component", "rests").distinct()
+    pairs = left.select("doc_id", "component", block("rests").alias("rest"), F.explode(every("blocks")).alias("block")).union(
+        split.join(rests, "component").select("doc_id", "component", F.explode(every("rests")).alias("rest"), block("blocks").alias("block"))
+    )
+    again = texts.join(pairs.distinct(), "doc_id").groupBy("component", "rest", "block")
+    return links.union(again.applyInArrow(compare, "a long, b long"))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """Link documents with near-equal sets of word shingles and name the groups that links connect.
 
@@ -150,31 +232,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFr
     )
     classes = materialize(classes, "classes")
 
-    keys = F.flatten(
-        F.transform("l", lambda a, i: F.transform("r", lambda b, j: F.xxhash64(i * BANDS + j, a, b)))
-    )
-    keyed = classes.select("first_id", F.explode(keys).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("first_id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    stars = keyed.join(materialize(shared.drop("n"), "shared_keys"), "key").where("first_id <> least")
-    groups = connected(stars.select(F.col("first_id").alias("a"), F.col("least").alias("b")).distinct())
-
-    members = groups.join(classes.select(F.col("first_id").alias("node"), "size"), "node")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = materialize(members.join(blocks, "component").select(F.col("node").alias("doc_id"), "component", "blocks"), "candidates")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != own) | (F.col("blocks") == 1))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(members, "doc_id")
-    texts = texts.withColumn("other", F.explode(others)).select(
-        "doc_id", "text", "component", F.least("other", own).alias("low"), F.greatest("other", own).alias("high")
-    )
-
-    def compare(group: pa.Table) -> pa.Table:
-        sets = shingle_sets(byte_values(group["text"].combine_chunks()))
-        rows = [(i, s) for i, s in zip(group["doc_id"].to_pylist(), sets, strict=True) if len(s)]
-        links = link_sets([i for i, _ in rows], [s for _, s in rows], percent) if len(rows) > 1 else []
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
-
-    found = connected(texts.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long"))
+    groups = connected(candidate_links(classes))
+    members = groups.join(classes.select(F.col("first_id").alias("node"), "size"), "node").withColumnRenamed("node", "doc_id")
+    found = connected(confirmed_links(docs, members, percent))
 
     copies = materialize(classes.where("n > 1").select("set_hash", "first_id"), "copies")
     found = found.select(F.col("node").alias("first_id"), "component")
