@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Texts handled at once inside a task; long documents make small groups.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 
 def byte_values(column: pa.Array) -> list[bytes]:
