@@ -22,7 +22,7 @@ DELIVERED = "delivered"
 ON_TIME, LATE, UNKNOWN = "On Time", "Late", "Unknown"
 
 # Raw timestamps are text in exactly this layout.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 SECONDS_PER_DAY = 86400
 

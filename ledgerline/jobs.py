@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, quality
-from ledgerline.plans import approx, cohorts, dashboard, reports, rfm
+from ledgerline.plans import approx, cohorts, dashboard, geography, lateness, marketing, reports, rfm, sellers
 from ledgerline.session import materialize, new_run_folder
 from ledgerline.sources import csv as csv_io
 from ledgerline.sources import warehouse
 from ledgerline.sources.marketplace import Marketplace
-from ledgerline.sources.raw import read_raw
+from ledgerline.sources.raw import read_delivered, read_raw
 from ledgerline.sources.schemas import RAW_TABLES
 
 log = logging.getLogger("ledgerline")
@@ -104,6 +104,51 @@ def payment_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payment_type_summary(m.orders, m.payments)
 
 
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Marketplace(spark, data_dir)
+    return reports.payment_reconciliation(m.orders, m.items, m.payments)
+
+
+# Operations and marketing ------------------------------------------------------
+
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Marketplace(spark, data_dir)
+    return sellers.seller_scorecard(m.orders, m.items, m.sellers, m.reviews)
+
+
+def customer_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Marketplace(spark, data_dir)
+    return geography.customer_geography(m.customers, m.geolocation)
+
+
+def delivery_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Marketplace(spark, data_dir)
+    return geography.delivery_by_distance(m.orders, m.items, m.customers, m.sellers, m.geolocation)
+
+
+def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Marketplace(spark, data_dir)
+    return lateness.late_delivery_risk(m.orders, m.items, m.customers, m.products, m.sellers, m.geolocation)
+
+
+def _category_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Marketplace(spark, data_dir)
+    return marketing.category_purchases(m.orders, m.customers, m.items, m.products, m.translation)
+
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marketing.category_affinity(_category_purchases(spark, data_dir))
+
+
+def campaign_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marketing.campaign_list(rfm_segments(spark, data_dir), _category_purchases(spark, data_dir))
+
+
+def review_complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marketing.review_complaint_words(Marketplace(spark, data_dir).reviews)
+
+
 # Dashboard tables -----------------------------------------------------------
 
 
@@ -407,6 +452,11 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.null_profile(_raw_tables(spark, data_dir))
 
 
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the nine raw tables as delivered; fails on a missing table."""
+    return quality.column_profile({name: read_delivered(spark, data_dir, name) for name in RAW_TABLES})
+
+
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.foreign_key_orphans(_raw_tables(spark, data_dir))
 

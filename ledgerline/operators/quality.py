@@ -78,6 +78,43 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames).where(F.col("null_count") > 0)
 
 
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: position from 1, stored type and number of different non-NULL values.
+
+    The values of all columns are laid under each other as text, so a table is
+    read once and any number of columns is counted exactly with one shuffle.
+    NaN is one value, and 0.0 and -0.0 are the same.
+    """
+    frames = []
+    for name, df in tables.items():
+        fields = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields, 1)]
+        columns = [F.struct(F.lit(i).alias("column_position"), _as_text(df[f"`{c}`"], kind).alias("value")) for i, c, kind in fields]
+        described = [
+            F.struct(F.lit(i).alias("column_position"), F.lit(c).alias("column_name"), F.lit(kind).alias("data_type")) for i, c, kind in fields
+        ]
+        # A row of NULLs for each column keeps columns without values, and empty tables.
+        one = df.sparkSession.range(1)
+        none = one.select(F.inline(F.array(*[F.struct(F.lit(i).alias("column_position"), F.lit(None).cast("string").alias("value")) for i, _, _ in fields])))
+        values = df.select(F.inline(F.array(*columns))).union(none).distinct()
+        counted = values.groupBy("column_position").agg(F.count("value").alias("distinct_values"))
+        named = one.select(F.inline(F.array(*described)))
+        frames.append(
+            counted.join(named, "column_position").select(
+                F.lit(name).alias("table_name"), "column_name", "column_position", "data_type", "distinct_values"
+            )
+        )
+    return _union(frames)
+
+
+def _as_text(c: Column, kind: str) -> Column:
+    """A value as text that differs for different values."""
+    if kind in ("double", "float"):
+        return (c + F.lit(0.0).cast(kind)).cast("string")
+    if kind == "binary":
+        return F.hex(c)
+    return F.to_json(F.struct(c)) if kind.startswith(("array", "struct", "map")) else c.cast("string")
+
+
 def foreign_key_orphans(
     tables: Mapping[str, DataFrame],
     references: Sequence[tuple[str, str, str, str]] = RAW_REFERENCES,

@@ -156,10 +156,11 @@ def orders_fact(
     """Wide fact table: one row per item row and review row of an order in scope.
 
     Two reviews give two rows for each item; no review gives one row with a
-    NULL score.
+    NULL score. Rows are sorted by purchase time.
     """
     r = reviews.select("order_id", "review_score")
-    return _fact_select(_fact_rows(orders, customers, items, products, translation, sellers, r, window))
+    rows = _fact_rows(orders, customers, items, products, translation, sellers, r, window)
+    return _fact_select(rows).orderBy("order_purchase_timestamp", "order_id", "order_item_id")
 
 
 def orders_fact_order_grain(

@@ -329,3 +329,24 @@ def payment_type_summary(orders: DataFrame, payments: DataFrame, status: str = D
         round_ratio(F.col("installments_sum"), F.col("installments_rows")).alias("avg_installments"),
         round_ratio(F.col("value_exact") * F.lit(100), everything).alias("value_pct"),
     ).orderBy(F.col("total_value").desc_nulls_first(), F.col("payment_type").asc_nulls_last())
+
+
+def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose payments do not add up to price plus freight of their items, over all time and statuses.
+
+    NULL amounts count as 0. An order with items or payments only is listed with
+    NULL for the side it lacks, even if the other adds up to 0. ``difference`` is
+    what was paid beyond the items' value.
+    """
+    money = "decimal(38,2)"
+    owed = F.coalesce("price", F.lit(0)) + F.coalesce("freight_value", F.lit(0))
+    # Both sides are stacked and summed in one shuffle, instead of a full outer join of two aggregates.
+    sides = items.select("order_id", owed.cast(money).alias("items_value")).unionByName(
+        payments.select("order_id", F.coalesce("payment_value", F.lit(0)).cast(money).alias("paid_value")), allowMissingColumns=True
+    )
+    sums = sides.groupBy("order_id").agg(*[F.sum(c).cast(money).alias(c) for c in ("items_value", "paid_value")])
+    differing = sums.where(~F.coalesce(F.col("items_value") == F.col("paid_value"), F.lit(False)))
+    difference = F.coalesce("paid_value", F.lit(0)) - F.coalesce("items_value", F.lit(0))
+    return differing.join(orders.select("order_id", "order_status"), "order_id", "left").select(
+        "order_id", "order_status", "items_value", "paid_value", difference.cast(money).alias("difference")
+    )

@@ -18,6 +18,7 @@ Two ideas keep the report plans small and skew-safe at scale:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,6 +97,14 @@ def category_label(
     return F.coalesce(*parts)
 
 
+def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of several frames; a column that a frame lacks is NULL there."""
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    return stacked
+
+
 def combine_rows(*frames: DataFrame) -> DataFrame:
     """Merge one-row aggregates with disjoint columns into one row.
 
@@ -103,7 +112,5 @@ def combine_rows(*frames: DataFrame) -> DataFrame:
     frame's missing columns are NULL) and collapsed with ``max``, which
     ignores the NULL fillers; no join is needed.
     """
-    stacked = frames[0]
-    for f in frames[1:]:
-        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    stacked = union_by_name(frames)
     return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])

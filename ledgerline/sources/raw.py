@@ -10,7 +10,7 @@ Parquet exposes it as ``_metadata.row_index``.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources.schemas import RAW_SCHEMAS
@@ -29,6 +29,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one raw table with the columns and types it was delivered with."""
+    return _read(spark.read, data_dir, name)
+
+
+def _read(reader: DataFrameReader, data_dir: str, name: str) -> DataFrame:
+    path = table_path(data_dir, name)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingTableError(f"raw table {name!r} not found at {path}") from exc
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str, with_order: bool = True) -> DataFrame:
     """Read one raw table as stored, with its declared schema.
 
@@ -37,13 +52,7 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, with_order: bool = T
     Raises ``MissingTableError`` when the table does not exist.
     """
     schema = RAW_SCHEMAS[name]
-    path = table_path(data_dir, name)
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise MissingTableError(f"raw table {name!r} not found at {path}") from exc
+    df = _read(spark.read.schema(schema), data_dir, name)
     if with_order:
         df = df.select(
             *schema.fieldNames(),
