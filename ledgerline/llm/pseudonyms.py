@@ -4,8 +4,11 @@ Validated numbers and dates, and the local part of e-mail addresses, are
 replaced by values of the same format: digits stay digits, letters keep their
 case, separators stay in place, card numbers keep a right check digit and
 dates stay dates. Each replacement is a Feistel permutation under a secret
-key, so equal values get equal pseudonyms in every document and different
-values never share one. Everything is built from Spark's own functions.
+key, so equal values get equal pseudonyms in every document, and different
+values of one layout never share one. Numbers are permuted without their
+separators, which links them across layouts. Dates with slashes are read day
+first, or month first where that is the only way. Everything is built from
+Spark's own functions.
 """
 
 from __future__ import annotations
@@ -98,6 +101,24 @@ def permute_text(value: Column, key: str) -> Column:
     return F.concat(mixed_halves["l"], mixed_halves["r"])
 
 
+def in_layout(digits: Column, layout: Column) -> Column:
+    """``digits`` in the places that the digits of ``layout`` take, with all other characters of it."""
+
+    def step(s: Column, character: Column) -> Column:
+        return F.when(
+            character.rlike("[0-9]"),
+            F.struct(F.concat(s["done"], F.substr(s["left"], F.lit(1), F.lit(1))).alias("done"), F.substr(s["left"], F.lit(2)).alias("left")),
+        ).otherwise(F.struct(F.concat(s["done"], character).alias("done"), s["left"].alias("left")))
+
+    start = F.struct(F.lit("").alias("done"), digits.alias("left"))
+    return F.aggregate(F.split(layout, ""), start, step, lambda s: s["done"])
+
+
+def permute_digits(value: Column, key: str) -> Column:
+    """A keyed permutation of the digits of ``value``, the same for every layout that they are written in."""
+    return in_layout(permute_text(F.regexp_replace(value, "[^0-9]", ""), key), value)
+
+
 def luhn_sum(digits: Column, doubled: int) -> Column:
     """Luhn sum of a digit string, doubling the places whose distance from the right end is ``doubled`` modulo 2."""
 
@@ -141,10 +162,11 @@ def _card_parts(row: Column) -> Column:
 
 def _card(value: Column, key: str) -> Column:
     def renumbered(card: Column) -> Column:
-        # The last digit is the check digit; it follows from the permuted others, in the old places.
-        body = permute_text(F.substr(card, F.lit(1), F.length(card) - 1), key)
-        check = (10 - luhn_sum(F.regexp_replace(body, "[ -]", ""), 0) % 10) % 10
-        return F.concat(body, check.cast("string"))
+        # The last digit is the check digit; it follows from the permuted others.
+        digits = F.regexp_replace(card, "[ -]", "")
+        body = F.array(permute_text(F.substr(digits, F.lit(1), F.length(digits) - 1), key))
+        checked = F.transform(body, lambda b: F.concat(b, ((10 - luhn_sum(b, 0) % 10) % 10).cast("string")))[0]
+        return in_layout(checked, card)
 
     parts = F.when(_is_card(value), F.array(value)).otherwise(_card_parts(value))
     return F.array_join(F.transform(parts, lambda p: F.when(_is_card(p), renumbered(p)).otherwise(p)), "")
@@ -181,7 +203,7 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(value.contains("@"), F.concat(permute_text(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1)))
         .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
         .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
-        .when(value.startswith("+") | value.rlike(f"^(?:{PHONE}|{SOCIAL})$"), F.concat(country, permute_text(F.substr(value, F.length(country) + 1), key)))
+        .when(value.startswith("+") | value.rlike(f"^(?:{PHONE}|{SOCIAL})$"), F.concat(country, permute_digits(F.substr(value, F.length(country) + 1), key)))
         .otherwise(_card(value, key))
     )
 

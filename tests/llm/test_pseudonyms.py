@@ -95,3 +95,18 @@ def test_international_phone_numbers(make_docs):
     assert rows[2].startswith("Tel. +49 (0)")
     assert "12 34 56 78" not in rows[6] and luhn(rows[6][-19:]) and rows[6][-19:] != "4111 1111 1111 1111"
     assert rows[7] == texts[7]
+
+
+def test_numbers_are_linked_across_layouts(make_docs):
+    # Made-up numbers, each in several layouts.
+    same = [
+        ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"],
+        ["(415) 555-0132", "415-555-0132", "415.555.0132", "+1 415 555 0132", "+1 (415) 555-0132"],
+        ["+33 1 42 68 53 00", "+33 142685300", "+33-1-42-68-53-00"],
+    ]
+    for values in same:
+        rows = pseudonymise(make_docs(values), "secret").orderBy("doc_id").collect()
+        found = [r.text for r in rows]
+        assert [re.sub("[0-9]", "0", t) for t in found] == [re.sub("[0-9]", "0", v) for v in values]
+        assert len({re.sub("[^0-9]", "", t)[-9:] for t in found}) == 1
+        assert not set(found) & set(values)
