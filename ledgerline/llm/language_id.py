@@ -156,7 +156,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every web page, from its visible text, declared language and address."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    declared = F.regexp_extract("html", r"(?i)<html[^>]{0,500}?\slang\s*=\s*[\"']?([A-Za-z_-]+)", 1)
+    declared = F.regexp_extract("html", r"(?i)<html[^>]*?\slang\s*=\s*[\"']?([A-Za-z_-]+)", 1)
     visible = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>|&\w+;", " ")
     host = F.nullif(F.regexp_extract("url", r"(?i)^\w+://([^/:?#]+)", 1), F.lit(""))
     return identify_languages(pages, declared, host, visible).select("row.page_id", "language", "confidence")

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from ledgerline.llm.language_codes import language_code
-from ledgerline.llm.language_id import identify_languages, known_languages
+from ledgerline.llm.language_id import identify_languages, known_languages, page_languages
 
 SCHEMA = "doc_id long, text string, lang string, source string, language string"
 WORDS = {
@@ -69,3 +69,17 @@ def test_languages_with_long_codes(spark):
     rows = known_languages(docs).select("lang", "language").collect()
     assert len(rows) >= 235
     assert sum(found == {"fr": "fil"}.get(true, true) for found, true in rows) >= 0.98 * len(rows)
+
+
+def test_pages_tell_their_language(spark, tmp_path):
+    # Pages made up for the test; the first tag of some is very long, and scripts are no text.
+    rng = random.Random(5)
+    rows = []
+    for i in range(90):
+        lang = list(WORDS)[i % 3]
+        tag = f"<html class='{'x ' * 900 if i % 2 else ''}' lang=\"{lang}\">"
+        text = " ".join(rng.choices(WORDS[lang], k=30)) if i < 60 else "12 34"
+        rows.append((i, f"https://www.{lang}.example/{i}", f"{tag}<script>the that with</script><p>{text}</p></html>"))
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: r.language for r in page_languages(spark, str(tmp_path)).collect()}
+    assert found == {i: list(WORDS)[i % 3] for i in range(90)}
