@@ -156,18 +156,21 @@ def candidate_links(classes: DataFrame) -> DataFrame:
     leaders of its keys, and that one to the other leaders.
     """
     parts = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bands = classes.select("first_id", F.posexplode(F.concat("l", "r")).alias("place", "band"))
-    shared = bands.groupBy("place", "band").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")).where("low < high")
-    band = F.xxhash64("place", "band")
-    sides = bands.join(shared.select("place", "band"), ["place", "band"]).groupBy("first_id").agg(
-        F.collect_list(F.when(F.col("place") < BANDS, band)).alias("l"), F.collect_list(F.when(F.col("place") >= BANDS, band)).alias("r")
+    # One number stands for a band and its place; the last bit tells the collection.
+    numbers = F.transform(F.concat("l", "r"), lambda band, i: F.shiftleft(F.xxhash64(i, band), 1) + (i >= BANDS).cast("long"))
+    bands = classes.select("first_id", F.explode(numbers).alias("band"))
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    right = F.pmod("band", F.lit(2)) == 1
+    # What is shared grows with the corpus, so it is merged in and never broadcast.
+    sides = bands.join(shared.hint("merge"), "band").groupBy("first_id").agg(
+        F.collect_list(F.when(~right, F.col("band"))).alias("l"), F.collect_list(F.when(right, F.col("band"))).alias("r")
     )
     sides = materialize(sides.where("size(l) > 0 and size(r) > 0").repartition(parts, "first_id"), "shared-bands")
 
     keys = F.flatten(F.transform("l", lambda a: F.transform("r", lambda b: F.xxhash64(a, b))))
     keyed = sides.select("first_id", F.explode(keys).alias("key"))
-    leaders = keyed.groupBy("key").agg(F.min("first_id").alias("leader"), F.max("first_id").alias("high")).where("leader < high")
-    led = keyed.join(leaders.drop("high"), "key").groupBy("first_id").agg(F.collect_set("leader").alias("leaders"))
+    leaders = keyed.groupBy("key").agg(F.min("first_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    led = keyed.join(leaders.hint("merge"), "key").groupBy("first_id").agg(F.collect_set("leader").alias("leaders"))
     ends = F.explode(F.array_append("leaders", F.col("first_id")))
     return led.select(ends.alias("a"), F.array_min("leaders").alias("b")).where("a <> b").distinct()
 
