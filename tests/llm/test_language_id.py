@@ -78,7 +78,7 @@ def test_pages_tell_their_language(spark, tmp_path):
     for i in range(90):
         lang = list(WORDS)[i % 3]
         tag = f"<html class='{'x ' * 900 if i % 2 else ''}' lang=\"{lang}\">"
-        text = " ".join(rng.choices(WORDS[lang], k=30)) if i < 60 else "12 34"
+        text = " ".join(rng.choices(WORDS[lang], k=30)) if i < 60 else "xq"
         rows.append((i, f"https://www.{lang}.example/{i}", f"{tag}<script>the that with</script><p>{text}</p></html>"))
     spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
     found = {r.page_id: r.language for r in page_languages(spark, str(tmp_path)).collect()}
