@@ -27,6 +27,8 @@ MIN_PERCENT = 80
 BANDS, BAND_HASHES = 16, 4
 # Shingles that one comparing task takes on.
 BLOCK_SHINGLES = 200_000
+# Rows of ids that are sent to every executor, some 60 MB; more are shuffled, together with the texts.
+BROADCAST_ROWS = 1_000_000
 
 _RANDOM = np.random.default_rng(20).integers(1, 2**63, 2 * BANDS * BAND_HASHES + 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WORD_FACTORS, _MIX, _HASH_FACTORS = _RANDOM[:14], _RANDOM[14], _RANDOM[16:]
@@ -175,6 +177,13 @@ def candidate_links(classes: DataFrame) -> DataFrame:
     return led.select(ends.alias("a"), F.array_min("leaders").alias("b")).where("a <> b").distinct()
 
 
+def by_doc_id(docs: DataFrame, rows: DataFrame, label: str, how: str = "inner") -> DataFrame:
+    """Join documents with ``rows`` of numbers, and leave the texts where they are while the rows are few."""
+    seen = Observation()
+    rows = materialize(rows, label, seen, F.count("*").alias("n"))
+    return docs.join(F.broadcast(rows) if seen.get["n"] <= BROADCAST_ROWS else rows.hint("merge"), "doc_id", how)
+
+
 def confirmed_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between near duplicates among candidates, found on the full shingle sets of their texts.
 
@@ -203,7 +212,7 @@ def confirmed_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFr
 
     members = materialize(members.join(blocks_of(members, "blocks"), "component"), "candidates")
     first = F.when(F.col("doc_id") == F.col("component"), every("blocks")).otherwise(F.array(block("blocks")))
-    placed = texts.join(members.select("doc_id", "component", F.explode(first).alias("block")), "doc_id")
+    placed = by_doc_id(texts, members.select("doc_id", "component", F.explode(first).alias("block")), "placed")
     links = materialize(placed.groupBy("component", "block").applyInArrow(compare, "a long, b long"), "confirmed")
 
     split = members.where("blocks > 1")
@@ -216,7 +225,7 @@ def confirmed_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFr
     pairs = left.select("doc_id", "component", block("rests").alias("rest"), F.explode(every("blocks")).alias("block")).union(
         split.join(rests, "component").select("doc_id", "component", F.explode(every("rests")).alias("rest"), block("blocks").alias("block"))
     )
-    again = texts.join(pairs.distinct(), "doc_id").groupBy("component", "rest", "block")
+    again = by_doc_id(texts, pairs.distinct(), "placed-again").groupBy("component", "rest", "block")
     return links.union(again.applyInArrow(compare, "a long, b long"))
 
 
@@ -255,7 +264,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFr
 def drop_near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate group; all columns stay."""
     dropped = near_duplicate_groups(docs, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(materialize(dropped, "dropped"), "doc_id", "left_anti").select(docs.columns)
+    return by_doc_id(docs, dropped, "dropped", "left_anti").select(docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

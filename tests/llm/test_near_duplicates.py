@@ -38,9 +38,10 @@ def corpus(rng, families, members):
     return texts
 
 
-@pytest.mark.parametrize("block", [500_000, 2_000])
-def test_groups_match_brute_force(make_docs, monkeypatch, block):
+@pytest.mark.parametrize(("block", "few"), [(500_000, 1_000_000), (2_000, 10)])
+def test_groups_match_brute_force(make_docs, monkeypatch, block, few):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(near_duplicates, "BROADCAST_ROWS", few)
     texts = corpus(random.Random(block), 12, 14)
     rows = {r.doc_id: r for r in near_duplicate_groups(make_docs(texts), 85).collect()}
     expected = brute_force(texts, 85)
