@@ -1,17 +1,20 @@
 """Toxicity by two Kneser-Ney models, one of toxic and one of ordinary texts.
 
-Both models spell out words letter by letter. A letter's count after a
-beginning is the number of texts of the class that hold such a word; it is
-discounted, and what that frees goes to the letter's share in both classes
-together. Rare expressions so weigh the same in both models, while insults and
-their inflections do not. A text's score comes from the log-likelihood ratio
-per word of its most suspicious passage and of the whole text, as a few
-insults would vanish in the average of a long text.
+Both models spell out words letter by letter, each letter after up to seven
+before it. An expression, such a row of letters, counts once for each text of
+the class that holds its word. Counts are discounted, and what that frees goes
+to the letter's chance in both classes together. That chance backs off in turn
+to shorter expressions, which count by how many different letters they follow.
+Rare expressions so weigh the same in both models, while insults and their
+inflections do not. A text's score comes from the log-likelihood ratio per word
+of its most suspicious passage and of the whole text, as a few insults would
+vanish in the average of a long text.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from itertools import repeat
 from math import log
 
 import numpy as np
@@ -25,10 +28,12 @@ from ledgerline.llm.labelled import held_out, labelled_sample
 SAMPLE_PER_CLASS = 3000
 PASSAGE_WORDS = 10
 DISCOUNT = 0.75
-# Texts' worth of shared counts that each model starts from, and texts that must hold a beginning.
+# Letters in the longest expressions.
+ORDER = 8
+# Texts' worth of shared counts that each model starts from, and texts that must hold an expression
+# for the classes to differ on it.
 PRIOR_TEXTS = 1.0
 MIN_TEXTS = 5
-LONGEST_WORD = 40
 THRESHOLD = 0.3
 
 # Letters, digits and non-ASCII characters make words; A-Z are lower-cased.
@@ -39,45 +44,66 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_TABLE).split()
 
 
+def _expressions(word: bytes) -> list[bytes]:
+    """Each letter of a word with the letters before it; a space stands for either end of the word."""
+    word = b" " + word + b" "
+    return [word[max(0, end - ORDER) : end] for end in range(2, len(word) + 1)]
+
+
+class Discounted:
+    """Chances of an expression's last letter after the others, from counts with an absolute discount."""
+
+    def __init__(self, counts: dict[bytes, int]):
+        self.counts, self.totals, self.kinds = counts, Counter(), Counter()
+        for x, n in counts.items():
+            self.totals[x[:-1]] += n
+            self.kinds[x[:-1]] += 1
+
+    def chance(self, x: bytes, backoff: float, prior: float = 0.0) -> float:
+        """``backoff`` is the letter's chance elsewhere; it gets what the discount frees, and ``prior`` more counts."""
+        total = self.totals[x[:-1]] + prior
+        free = DISCOUNT * self.kinds[x[:-1]] + prior
+        return (max(self.counts.get(x, 0) - DISCOUNT, 0) + free * backoff) / total if total else backoff
+
+
 class SpellingModels:
-    """Log-likelihood ratios of word beginnings, toxic against ordinary, from two Kneser-Ney models."""
+    """Log-likelihood ratios of expressions, toxic against ordinary, from two Kneser-Ney models."""
 
     def __init__(self, texts: list[list[bytes]], labels: list[int]):
+        words: tuple[Counter, Counter] = Counter(), Counter()
+        for text, label in zip(texts, labels, strict=True):
+            words[label].update(set(text))
         counts: tuple[Counter, Counter] = Counter(), Counter()
-        for words, label in zip(texts, labels, strict=True):
-            counts[label].update(set(words))
-        # Texts per beginning; a space ends the word. Beginnings in few texts are left to the shared counts.
-        nodes: tuple[Counter, Counter] = Counter(), Counter()
-        for own, node in zip(counts, nodes, strict=True):
+        for own, found in zip(words, counts, strict=True):
             for word, n in own.items():
-                for end in range(1, min(len(word) + 1, LONGEST_WORD) + 1):
-                    node[(word + b" ")[:end]] += n
-        shared = nodes[0] + nodes[1]
-        kept = [x for x, n in shared.items() if n >= MIN_TEXTS]
-        # Different letters after each beginning, per class.
-        kinds = [Counter(x[:-1] for x in node) for node in nodes]
-        totals = [sum(n for x, n in node.items() if len(x) == 1) for node in nodes]
-        everything = sum(totals)
-        self.ratio: dict[bytes, float] = {b"": 0.0}
-        for x in sorted(kept, key=len):
-            before = x[:-1]
-            share = shared[x] / (shared[before] if before else everything)
-            chances = []
-            for node, kind, total in zip(nodes, kinds, totals, strict=True):
-                seen = node[before] if before else total
-                free = DISCOUNT * kind[before] + PRIOR_TEXTS
-                chances.append((max(node[x] - DISCOUNT, 0) + free * share) / (seen + PRIOR_TEXTS))
-            self.ratio[x] = self.ratio[before] + log(chances[1] / chances[0])
-        usual = counts[0].total()
-        self.usual = sum(n * self.of_word(w) for w, n in counts[0].items()) / max(1, usual)
+                for x in _expressions(word):
+                    found[x] += n
+        both = counts[0] + counts[1]
+        kept = [x for x, n in both.items() if n >= MIN_TEXTS]
+        # Most expressions are rare; counts are needed only after letters that precede a kept one.
+        before = {x[:-1] for x in kept}
+        classes = [Discounted({x: n for x, n in found.items() if x[:-1] in before}) for found in counts]
+        joint = Discounted({x: n for x, n in both.items() if x[:-1] in before})
+        parts = {x[start:] for x in before for start in range(1, len(x) + 1)}
+        pieces = {x[start - 1 :] for x in both for start in range(1, len(x)) if x[start:-1] in parts}
+        follows = Discounted(Counter(x[1:] for x in pieces))
+        known: dict[bytes, float] = {b"": 1 / 256}
+
+        def shorter(x: bytes) -> float:
+            if x not in known:
+                known[x] = follows.chance(x, shorter(x[1:]))
+            return known[x]
+
+        self.ratio: dict[bytes, float] = {}
+        for x in kept:
+            shared = joint.chance(x, shorter(x[1:]))
+            ordinary, toxic = (own.chance(x, shared, PRIOR_TEXTS) for own in classes)
+            self.ratio[x] = log(toxic / ordinary)
+        self.usual = sum(n * self.of_word(w) for w, n in words[0].items()) / max(1, words[0].total())
 
     def of_word(self, word: bytes) -> float:
-        """The ratio of the longest beginning that the models know."""
-        word += b" "
-        end = min(len(word), LONGEST_WORD)
-        while word[:end] not in self.ratio:
-            end -= 1
-        return self.ratio[word[:end]]
+        """The ratio of a whole word; expressions that few texts hold are as likely in both classes."""
+        return sum(map(self.ratio.get, _expressions(word), repeat(0.0)))
 
     def features(self, words: list[bytes]) -> np.ndarray:
         """How far the mean ratio per word exceeds that of ordinary texts: in the highest passage and the whole text.
@@ -87,7 +113,8 @@ class SpellingModels:
         """
         if not words:
             return np.zeros(2)
-        total = np.concatenate([[0.0], np.cumsum([*map(self.of_word, words)]) - self.usual * np.arange(1, len(words) + 1)])
+        ratios = {w: self.of_word(w) for w in set(words)}
+        total = np.concatenate([[0.0], np.cumsum([ratios[w] for w in words]) - self.usual * np.arange(1, len(words) + 1)])
         size = min(PASSAGE_WORDS, len(words))
         return np.array([(total[size:] - total[:-size]).max() / PASSAGE_WORDS, total[-1] / max(len(words), PASSAGE_WORDS)])
 
