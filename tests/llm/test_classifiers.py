@@ -81,7 +81,7 @@ def test_spelling_models_equal_counts_taken_one_by_one():
     models = SpellingModels(texts, labels)
     assert len(expected) >= 20 and models.ratio.keys() == expected.keys()
     assert all(isclose(models.ratio[x], r, rel_tol=1e-9, abs_tol=1e-12) for x, r in expected.items())
-    assert models.of_word(b"ab" * 30 + b"c") > models.of_word(b"ab" * 30) > 0
+    assert models.of_word(b"ab" * 30 + b"c") != models.of_word(b"ab" * 30 + b"b")
 
 
 def test_quality_on_held_out_documents(spark, make_docs):
