@@ -499,14 +499,18 @@ def _write_clean(
     out_dir: str | None,
     post_checks: Callable[[DataFrame], DataFrame] | None = None,
     extra_metrics: tuple = (),
+    report: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Clean, check, write and read back a table; log rows read, kept and repaired.
-
-    Row counts ride along the write as observed metrics, so reporting them
-    costs no extra pass. Checks that must hold after cleaning run on a
-    persisted copy, which the write then reuses.
+    """Clean, check, write and read back a table, and write a report of its counts next to it.
+
+    The report lies in the table's folder name plus ``-report`` and has the
+    columns measure, value and n: rows read, kept and dropped as repeats,
+    ``extra_metrics``, and what ``report`` finds in the written table. Row
+    counts ride along the write as observed metrics, so they cost no extra
+    pass. Checks that must hold after cleaning run on a persisted copy, which
+    the write then reuses.
     """
-    path = out_dir or new_run_folder(spark, label)
+    path = (out_dir or new_run_folder(spark, label)).rstrip("/")
     before, after = Observation(f"{label}_raw"), Observation(f"{label}_clean")
     data = clean(raw.observe(before, F.count(F.lit(1)).alias("rows")))
     if post_checks is not None:
@@ -522,26 +526,33 @@ def _write_clean(
             data.unpersist()
     read, kept = before.get.get("rows"), after.get
     dropped = None if read is None else read - kept["rows"]
-    log.info("%s written to %s: %s rows read, %s kept, %s dropped as repeats", label, path, read, kept, dropped)
-    return spark.read.parquet(path)
+    log.info("%s written to %s: %s rows read, %s kept, %s dropped as repeats", label, path, read, kept["rows"], dropped)
+    written = spark.read.parquet(path)
+    counts = {"rows read": read, "rows kept": kept["rows"], "rows dropped": dropped}
+    counts |= {name: n for name, n in kept.items() if name != "rows"}
+    rows = spark.createDataFrame([(measure, None, n) for measure, n in counts.items()], "measure string, value string, n long")
+    (rows.union(report(written)) if report else rows).write.parquet(f"{path}-report")
+    return written
 
 
 def clean_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw orders and write them; fails on a NULL order_id."""
     raw = read_raw(spark, data_dir, "order_headers")
     quality.enforce(quality.check_not_null(raw, "order_headers", ["order_id"]))
-    blanked = F.count_if(F.col(cleaning.BLANKED_FLAG)).alias("deliveries_blanked")
-    out = _write_clean(
+    blanked = F.count_if(F.col(cleaning.BLANKED_FLAG)).alias("deliveries blanked")
+
+    def statuses(out: DataFrame) -> DataFrame:
+        return quality.value_counts(out, "order_status", "orders").select(F.lit("orders per status"), "order_status", "orders")
+
+    return _write_clean(
         spark,
         raw,
         lambda df: cleaning.clean_orders(df, keep_flag=True),
         "clean_orders",
         out_dir,
         extra_metrics=(blanked,),
+        report=statuses,
     )
-    top = quality.value_counts(out, "order_status", "orders").collect()
-    log.info("orders per cleaned status: %s", [(r[0], r[1]) for r in top])
-    return out
 
 
 def clean_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -559,10 +570,11 @@ def clean_products(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Clean the raw products and write them; fails on a NULL product_id."""
     raw = read_raw(spark, data_dir, "products")
     quality.enforce(quality.check_not_null(raw, "products", ["product_id"]))
-    out = _write_clean(spark, raw, cleaning.clean_products, "clean_products", out_dir)
-    remaining = quality.null_profile({"products": out}).collect()
-    log.info("NULLs left in cleaned products: %s", [(r["column_name"], r["null_count"]) for r in remaining])
-    return out
+
+    def nulls(out: DataFrame) -> DataFrame:
+        return quality.null_profile({"products": out}).select(F.lit("NULLs left"), "column_name", "null_count")
+
+    return _write_clean(spark, raw, cleaning.clean_products, "clean_products", out_dir, report=nulls)
 
 
 def clean_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -576,12 +588,12 @@ def clean_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None
             ]
         )
     )
-    out = _write_clean(spark, raw, cleaning.clean_reviews, "clean_reviews", out_dir)
-    shared = (
-        out.groupBy("review_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).agg(F.count(F.lit(1)))
-    ).collect()[0][0]
-    log.info("review ids kept on more than one row: %s", shared)
-    return out
+
+    def shared_ids(out: DataFrame) -> DataFrame:
+        repeated = out.groupBy("review_id").count().where("count > 1")
+        return repeated.agg(F.count("*").alias("n")).select(F.lit("review ids on several rows"), F.lit(None).cast("string"), "n")
+
+    return _write_clean(spark, raw, cleaning.clean_reviews, "clean_reviews", out_dir, report=shared_ids)
 
 
 def clean_sellers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

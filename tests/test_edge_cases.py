@@ -117,6 +117,30 @@ def test_reviews_exact_repeats_dropped_shared_ids_kept(spark, workdir):
     ]
 
 
+def test_cleaning_reports(spark, workdir):
+    early = {"purchased": "2017-03-10 10:00:00", "delivered": "2017-03-10 09:59:59"}
+    orders = [order("o1", "c1", **early), order("o1", "c2"), order("o2", "c1", status="shipped"), order("o3", "c1", status=" Shipped")]
+    write_raw(spark, workdir, "order_headers", orders)
+    write_raw(spark, workdir, "order_items", [item("o1", 1, "5.00"), item("o1", 1, "6.00"), item("o1", 2, "5.00")])
+    write_raw(spark, workdir, "products", [("p1", None, 3, None, None, 1.0, 1.0, 1.0, 1.0), ("p2", "toys", 3, 1, None, 1.0, 1.0, 1.0, 1.0)])
+    write_raw(spark, workdir, "order_reviews", [review("r1", "o1", 5), review("r1", "o1", 5), review("r1", "o2", 5), review("r2", "o2", 5)])
+
+    def report(job, name):
+        job(spark, workdir, f"{workdir}/{name}")
+        return {(r.measure, r.value): r.n for r in spark.read.parquet(f"{workdir}/{name}-report").collect()}
+
+    def counts(read, kept):
+        return {("rows read", None): read, ("rows kept", None): kept, ("rows dropped", None): read - kept}
+
+    statuses = {("orders per status", "delivered"): 1, ("orders per status", "shipped"): 2}
+    assert report(jobs.clean_orders, "orders") == counts(4, 3) | {("deliveries blanked", None): 1} | statuses
+    assert report(jobs.clean_order_items, "items") == counts(3, 2)
+    products = report(jobs.clean_products, "goods")
+    assert products.items() >= counts(2, 2).items()
+    assert sorted(n for (measure, _), n in products.items() if measure == "NULLs left") == [1, 2]
+    assert report(jobs.clean_reviews, "reviews") == counts(4, 3) | {("review ids on several rows", None): 1}
+
+
 @pytest.mark.parametrize(
     ("prices", "fails"),
     [
