@@ -1,4 +1,4 @@
-"""Toxicity by two Kneser-Ney models, one of toxic and one of ordinary texts.
+"""Toxicity by two discounted spelling models, one of toxic and one of ordinary texts.
 
 Both models spell out words letter by letter. A letter's count after a
 beginning is the number of texts of the class that hold such a word; it is
@@ -40,7 +40,7 @@ def _words(text: bytes) -> list[bytes]:
 
 
 class SpellingModels:
-    """Log-likelihood ratios of word beginnings, toxic against ordinary, from two Kneser-Ney models."""
+    """Log-likelihood ratios of word beginnings, toxic against ordinary, from two discounted models."""
 
     def __init__(self, texts: list[list[bytes]], labels: list[int]):
         counts: tuple[Counter, Counter] = Counter(), Counter()
