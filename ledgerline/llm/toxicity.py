@@ -1,35 +1,43 @@
-"""Toxicity by two discounted spelling models, one of toxic and one of ordinary texts.
-
-Both models spell out words letter by letter. A letter's count after a
-beginning is the number of texts of the class that hold such a word; it is
-discounted, and what that frees goes to the letter's share in both classes
-together. Rare expressions so weigh the same in both models, while insults and
-their inflections do not. A text's score comes from the log-likelihood ratio
-per word of its most suspicious passage and of the whole text, as a few
-insults would vanish in the average of a long text.
+"""Toxicity by two Kneser-Ney models, one of toxic and one of ordinary texts.
+
+Both models spell out words letter by letter, each letter after up to seven
+before it. An expression, such a row of letters, counts once for each text of
+the class that holds its word. Counts are discounted, and what that frees goes
+to the letter's chance in both classes together. That chance backs off in turn
+to shorter expressions, which count by how many different letters they follow.
+Rare expressions so weigh the same in both models, while insults and their
+inflections do not. A text's score comes from the log-likelihood ratio per word
+of its most suspicious passage and of the whole text, as a few insults would
+vanish in the average of a long text.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from math import log
+from itertools import repeat
+from math import fsum
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import byte_values, map_texts
 from ledgerline.llm.labelled import held_out, labelled_sample
+from ledgerline.session import materialize
 
-# Labelled documents per class that the models learn from; the bound keeps them small enough to broadcast.
+# Labelled documents per class that the models learn from; the bound keeps the models small enough to broadcast.
 SAMPLE_PER_CLASS = 3000
 PASSAGE_WORDS = 10
 DISCOUNT = 0.75
-# Texts' worth of shared counts that each model starts from, and texts that must hold a beginning.
+# Letters in the longest expressions.
+ORDER = 8
+# Texts' worth of shared counts that each model starts from, and texts that must hold an expression
+# for the classes to differ on it.
 PRIOR_TEXTS = 1.0
 MIN_TEXTS = 5
-LONGEST_WORD = 40
 THRESHOLD = 0.3
+# Each half of the sample has a model for calibration; the last one learns from both.
+WHOLE = 2
 
 # Letters, digits and non-ASCII characters make words; A-Z are lower-cased.
 _TABLE = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -39,45 +47,75 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_TABLE).split()
 
 
+def _discounted(n: Column, total: Column, kinds: Column, backoff: Column, prior: float = 0.0) -> Column:
+    """A letter's chance after others: ``backoff`` gets what the discount frees, and ``prior`` more counts."""
+    return (F.greatest(n - DISCOUNT, F.lit(0.0)) + (DISCOUNT * kinds + prior) * backoff) / (total + prior)
+
+
+def _without_last(x: str) -> Column:
+    return F.substring(x, F.lit(1), F.length(x) - 1)
+
+
+def expression_counts(sample: DataFrame) -> DataFrame:
+    """Texts of each class (ordinary, toxic) per model and expression x; ``sample`` has text, label and half."""
+
+    def distinct(batch):
+        return {"words": [[*set(_words(t))] for t in byte_values(batch["text"])]}
+
+    words = map_texts(sample, distinct, "words array<binary>", keep=("label", "half")).select("half", "label", F.explode("words").alias("word"))
+    words = words.groupBy("half", F.concat(F.lit(b" "), "word", F.lit(b" ")).alias("word")).agg(
+        F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic")
+    )
+    # Each letter with the letters before it; a space stands for either end of the word.
+    letters = F.transform(
+        F.sequence(F.lit(2), F.length("word")), lambda end: F.substring("word", F.greatest(end - ORDER + 1, F.lit(1)), F.least(end, F.lit(ORDER)))
+    )
+    found = words.select(F.explode(letters).alias("x"), "half", "ordinary", "toxic").select(
+        F.explode(F.array("half", F.lit(WHOLE))).alias("model"), "x", "ordinary", "toxic"
+    )
+    return found.groupBy("model", "x").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
+
+def expression_ratios(counts: DataFrame) -> DataFrame:
+    """Log-likelihood ratio, toxic against ordinary, of each expression that ``MIN_TEXTS`` texts hold."""
+    ordinary, toxic = F.col("ordinary"), F.col("toxic")
+    contexts = counts.groupBy("model", _without_last("x").alias("context")).agg(
+        *[F.sum(c).alias(f"{c}_total") for c in ("ordinary", "toxic")],
+        *[F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in ("ordinary", "toxic")],
+        F.count(F.lit(1)).alias("kinds"),
+    )
+    kept = counts.where(ordinary + toxic >= MIN_TEXTS).withColumn("context", _without_last("x")).join(contexts, ["model", "context"])
+
+    # Shorter expressions count by the different letters before them.
+    def endings(first: int, spare: int) -> Column:
+        return F.explode(F.transform(F.sequence(F.lit(first), F.length("x") - spare), lambda s: F.substring("x", s, F.length("x")))).alias("end")
+
+    longer = counts.select("model", endings(1, 1)).distinct()
+    follows = longer.groupBy("model", F.substring("end", F.lit(2), F.length("end")).alias("end")).agg(F.count(F.lit(1)).alias("n"))
+    after = follows.groupBy("model", _without_last("end").alias("before")).agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
+    follows = follows.withColumn("before", _without_last("end")).join(after, ["model", "before"])
+    steps = F.sort_array(F.collect_list(F.struct(F.length("end").alias("size"), "n", "total", "kinds")))
+    backoff = F.aggregate(steps, F.lit(1 / 256), lambda p, s: _discounted(s["n"], s["total"], s["kinds"], p))
+    backoff = kept.select("model", "x", endings(2, 0)).join(follows, ["model", "end"]).groupBy("model", "x").agg(backoff.alias("backoff"))
+
+    shared = _discounted(ordinary + toxic, F.col("ordinary_total") + F.col("toxic_total"), F.col("kinds"), F.col("backoff"))
+    chances = [_discounted(F.col(c), F.col(f"{c}_total"), F.col(f"{c}_kinds"), F.col("shared"), PRIOR_TEXTS) for c in ("toxic", "ordinary")]
+    return kept.join(backoff, ["model", "x"]).withColumn("shared", shared).select("model", "x", "ordinary", F.log(chances[0] / chances[1]).alias("ratio"))
+
+
 class SpellingModels:
-    """Log-likelihood ratios of word beginnings, toxic against ordinary, from two discounted models."""
-
-    def __init__(self, texts: list[list[bytes]], labels: list[int]):
-        counts: tuple[Counter, Counter] = Counter(), Counter()
-        for words, label in zip(texts, labels, strict=True):
-            counts[label].update(set(words))
-        # Texts per beginning; a space ends the word. Beginnings in few texts are left to the shared counts.
-        nodes: tuple[Counter, Counter] = Counter(), Counter()
-        for own, node in zip(counts, nodes, strict=True):
-            for word, n in own.items():
-                for end in range(1, min(len(word) + 1, LONGEST_WORD) + 1):
-                    node[(word + b" ")[:end]] += n
-        shared = nodes[0] + nodes[1]
-        kept = [x for x, n in shared.items() if n >= MIN_TEXTS]
-        # Different letters after each beginning, per class.
-        kinds = [Counter(x[:-1] for x in node) for node in nodes]
-        totals = [sum(n for x, n in node.items() if len(x) == 1) for node in nodes]
-        everything = sum(totals)
-        self.ratio: dict[bytes, float] = {b"": 0.0}
-        for x in sorted(kept, key=len):
-            before = x[:-1]
-            share = shared[x] / (shared[before] if before else everything)
-            chances = []
-            for node, kind, total in zip(nodes, kinds, totals, strict=True):
-                seen = node[before] if before else total
-                free = DISCOUNT * kind[before] + PRIOR_TEXTS
-                chances.append((max(node[x] - DISCOUNT, 0) + free * share) / (seen + PRIOR_TEXTS))
-            self.ratio[x] = self.ratio[before] + log(chances[1] / chances[0])
-        usual = counts[0].total()
-        self.usual = sum(n * self.of_word(w) for w, n in counts[0].items()) / max(1, usual)
+    """Log-likelihood ratios of expressions, toxic against ordinary, from two Kneser-Ney models.
+
+    ``usual`` is the mean ratio of the words of ordinary texts.
+    """
+
+    def __init__(self, ratio: dict[bytes, float], usual: float = 0.0):
+        self.ratio, self.usual = ratio, usual
 
     def of_word(self, word: bytes) -> float:
-        """The ratio of the longest beginning that the models know."""
-        word += b" "
-        end = min(len(word), LONGEST_WORD)
-        while word[:end] not in self.ratio:
-            end -= 1
-        return self.ratio[word[:end]]
+        """The ratio of a whole word; expressions that few texts hold are as likely in both classes."""
+        word = b" " + word + b" "
+        return sum(map(self.ratio.get, (word[max(0, end - ORDER) : end] for end in range(2, len(word) + 1)), repeat(0.0)))
 
     def features(self, words: list[bytes]) -> np.ndarray:
         """How far the mean ratio per word exceeds that of ordinary texts: in the highest passage and the whole text.
@@ -87,7 +125,8 @@ class SpellingModels:
         """
         if not words:
             return np.zeros(2)
-        total = np.concatenate([[0.0], np.cumsum([*map(self.of_word, words)]) - self.usual * np.arange(1, len(words) + 1)])
+        ratios = {w: self.of_word(w) for w in set(words)}
+        total = np.concatenate([[0.0], np.cumsum([ratios[w] for w in words]) - self.usual * np.arange(1, len(words) + 1)])
         size = min(PASSAGE_WORDS, len(words))
         return np.array([(total[size:] - total[:-size]).max() / PASSAGE_WORDS, total[-1] / max(len(words), PASSAGE_WORDS)])
 
@@ -103,39 +142,66 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> np.ndarray:
     return w
 
 
+def spelling_models(sample: DataFrame) -> list[SpellingModels]:
+    """The models of either half of ``sample`` and of all of it.
+
+    Spark counts; only the ratios come to the driver, and the sample's size bounds them.
+    """
+    counts = materialize(expression_counts(sample), "expression-counts")
+    # Each word has one expression that ends it.
+    words = counts.where(F.substring("x", -1, 1) == F.lit(b" ")).groupBy("model").agg(F.sum("ordinary").alias("n")).collect()
+    words = {r["model"]: r["n"] for r in words}
+    rows, models = expression_ratios(counts).toArrow(), []
+    for model in (0, 1, WHOLE):
+        own = rows.filter(pc.equal(rows["model"], model))
+        ratios = own["ratio"].to_numpy()
+        usual = fsum(ratios * own["ordinary"].to_numpy()) / max(1, words.get(model, 0))
+        models.append(SpellingModels(dict(zip(own["x"].to_pylist(), ratios.tolist(), strict=True)), usual))
+    return models
+
+
 class ToxicityModel:
-    """Word models with a calibrated score. ``share`` is the share of toxic documents to expect."""
-
-    def __init__(self, texts: list[bytes], labels: list[int], share: float):
-        words = [_words(t) for t in texts]
-        y = np.array(labels, dtype=float)
-        if not 0 < y.sum() < len(y):
-            self.models, self.weights = SpellingModels([], []), np.array([0.0, 0.0, -30.0 if not y.sum() else 30.0])
-            return
-        # The calibration sees each text through models that did not learn from it.
-        x = np.zeros((len(words), 2))
-        for half in (0, 1):
-            models = SpellingModels(words[half::2], labels[half::2])
-            x[1 - half :: 2] = [models.features(w) for w in words[1 - half :: 2]]
-        self.weights = fit_logistic(x, y)
-        self.weights[2] += np.log(share / (1 - share)) - np.log(y.mean() / (1 - y.mean()))
-        self.models = SpellingModels(words, labels)
+    """Spelling models with a calibrated score: weights of the two features, and an intercept."""
+
+    def __init__(self, models: SpellingModels, weights: np.ndarray):
+        self.models, self.weights = models, weights
 
     def score(self, text: bytes) -> float:
         z = self.models.features(_words(text)) @ self.weights[:2] + self.weights[2]
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
+def fit_toxicity(sample: DataFrame, share: float) -> ToxicityModel:
+    """Learn from labelled texts (doc_id, text, label). ``share`` is the share of toxic documents to expect."""
+    sample = materialize(sample.withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")), "toxicity-sample")
+    classes = {r["label"] for r in sample.select("label").distinct().collect()}
+    if len(classes) < 2:
+        return ToxicityModel(SpellingModels({}), np.array([0.0, 0.0, 30.0 if classes == {1} else -30.0]))
+    *halves, whole = spelling_models(sample)
+    # The calibration sees each text through the model that did not learn from it.
+    others = sample.sparkSession.sparkContext.broadcast(halves[::-1])
+
+    def features(batch):
+        x = [others.value[half].features(_words(t)) for half, t in zip(batch["half"].to_pylist(), byte_values(batch["text"]), strict=True)]
+        return {"passage": [a for a, _ in x], "all_words": [b for _, b in x]}
+
+    seen = map_texts(sample, features, "passage double, all_words double", keep=("doc_id", "label"))
+    x = np.array([tuple(r) for r in seen.orderBy("doc_id").select("passage", "all_words", "label").collect()], dtype=float)
+    weights, toxic = fit_logistic(x[:, :2], x[:, 2]), x[:, 2].mean()
+    weights[2] += np.log(share / (1 - share)) - np.log(toxic / (1 - toxic))
+    return ToxicityModel(whole, weights)
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
     """Score every document; adds score (0 to 1) and predicted (1 from ``THRESHOLD`` on).
 
+    Columns of these names are replaced; repeated rows are scored alike.
     ``labels`` (doc_id, toxic) must leave out held-out documents. NULL and
     empty texts score like ordinary ones. Without labels of
     both classes every score is near 0, or near 1 if only toxic ones exist.
     """
-    rows = labelled_sample(docs, labels, "toxic", per_class).orderBy("doc_id").collect()
     share = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    model = ToxicityModel([(r["text"] or "").encode() for r in rows], [r["label"] for r in rows], min(max(share, 0.01), 0.99))
+    model = fit_toxicity(labelled_sample(docs, labels, "toxic", per_class), min(max(share, 0.01), 0.99))
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batch):

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from math import isclose, log
 
 from pyspark.sql import functions as F
 
 from ledgerline.llm.labelled import held_out, labelled_sample
 from ledgerline.llm.quality_neighbours import score_quality
-from ledgerline.llm.toxicity import score_toxicity
+from ledgerline.llm.toxicity import DISCOUNT, MIN_TEXTS, ORDER, PRIOR_TEXTS, score_toxicity, spelling_models
 
 LABELS = "doc_id long, quality int, toxic int"
 SYLLABLES = "ba de fi go lu ma ne po ri su ta vo".split()
@@ -42,6 +43,52 @@ def test_toxicity_on_held_out_documents(spark, make_docs):
     assert all(0 <= r.score <= 0.3 for r in scored.where("doc_id >= 500").collect())
 
 
+def plain_kneser_ney(texts, labels):
+    """Log-likelihood ratios of all expressions, each count taken anew from all words."""
+    padded = [(f" {w} ".encode(), y) for text, y in zip(texts, labels, strict=True) for w in {t.decode() for t in text}]
+    ends = [(w[:end], y) for w, y in padded for end in range(2, len(w) + 1)]
+    longest = [(w[-ORDER:], y) for w, y in ends]
+    letters = {w[-1:] for w, _ in ends}
+
+    def discounted(count, context, letter, backoff, prior=0.0):
+        counts = {x: count(context + x) for x in letters}
+        total = sum(counts.values()) + prior
+        free = DISCOUNT * sum(n > 0 for n in counts.values()) + prior
+        return (max(counts[letter] - DISCOUNT, 0) + free * backoff) / total
+
+    def followed(x):
+        return len({w[-len(x) - 1] for w, _ in ends if len(w) > len(x) and w.endswith(x)})
+
+    def shorter(x):
+        return discounted(followed, x[:-1], x[-1:], shorter(x[1:])) if x else 1 / 256
+
+    ratios = {}
+    for x in {x for x, _ in longest}:
+        if sum(x == other for other, _ in longest) >= MIN_TEXTS:
+            shared = discounted(lambda e: sum(e == o for o, _ in longest), x[:-1], x[-1:], shorter(x[1:]))
+            chance = [discounted(lambda e, y=y: longest.count((e, y)), x[:-1], x[-1:], shared, PRIOR_TEXTS) for y in (0, 1)]
+            ratios[x] = log(chance[1] / chance[0])
+    return ratios
+
+
+def test_spelling_models_equal_counts_taken_one_by_one(spark):
+    rng = random.Random(4)
+    texts = [["".join(rng.choices("abc", k=rng.choice([1, 2, 3, 12]))).encode() for _ in range(4)] for _ in range(16)]
+    # Made-up insults: a long word counts to its last letter.
+    texts += [[b"ab" * 30 + b"c", b"ba"]] * 6
+    labels = [i % 3 == 0 for i in range(16)] + [1] * 6
+    expected = plain_kneser_ney(texts, labels)
+    rows = [(b" ".join(text).decode(), int(label), i % 2) for i, (text, label) in enumerate(zip(texts, labels, strict=True))]
+    first, _, models = spelling_models(spark.createDataFrame(rows, "text string, label int, half int"))
+    assert len(expected) >= 20 and models.ratio.keys() == expected.keys()
+    assert all(isclose(models.ratio[x], r, rel_tol=1e-9, abs_tol=1e-12) for x, r in expected.items())
+    half = plain_kneser_ney(texts[::2], labels[::2])
+    assert first.ratio.keys() == half.keys() and all(isclose(first.ratio[x], r, abs_tol=1e-9) for x, r in half.items())
+    usual = [models.of_word(w) for text, label in zip(texts, labels, strict=True) if not label for w in set(text)]
+    assert isclose(models.usual, sum(usual) / len(usual), abs_tol=1e-9)
+    assert models.of_word(b"ab" * 30 + b"c") != models.of_word(b"ab" * 30 + b"b")
+
+
 def test_quality_on_held_out_documents(spark, make_docs):
     docs, labels = corpus(spark, make_docs)
     scored = score_quality(docs, labels.where(~held_out(4, 2)))
