@@ -18,7 +18,7 @@ from math import fsum
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import byte_values, map_texts
@@ -38,6 +38,7 @@ MIN_TEXTS = 5
 THRESHOLD = 0.3
 # Each half of the sample has a model for calibration; the last one learns from both.
 WHOLE = 2
+COUNTS = ("n00", "n01", "n10", "n11")
 
 # Letters, digits and non-ASCII characters make words; A-Z are lower-cased.
 _TABLE = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -52,55 +53,80 @@ def _discounted(n: Column, total: Column, kinds: Column, backoff: Column, prior:
     return (F.greatest(n - DISCOUNT, F.lit(0.0)) + (DISCOUNT * kinds + prior) * backoff) / (total + prior)
 
 
-def _without_last(x: str) -> Column:
-    return F.substring(x, F.lit(1), F.length(x) - 1)
-
-
 def expression_counts(sample: DataFrame) -> DataFrame:
-    """Texts of each class (ordinary, toxic) per model and expression x; ``sample`` has text, label and half."""
+    """Texts per expression x, half of the sample and class (0 ordinary, 1 toxic); ``sample`` has text, label and half.
+
+    x is split into its last letter and the context before it. The columns n00
+    to n11 name the half, then the class.
+    """
 
     def distinct(batch):
         return {"words": [[*set(_words(t))] for t in byte_values(batch["text"])]}
 
     words = map_texts(sample, distinct, "words array<binary>", keep=("label", "half")).select("half", "label", F.explode("words").alias("word"))
-    words = words.groupBy("half", F.concat(F.lit(b" "), "word", F.lit(b" ")).alias("word")).agg(
-        F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic")
+    words = words.groupBy(F.concat(F.lit(b" "), "word", F.lit(b" ")).alias("word")).agg(
+        *[F.count_if((F.col("half") == half) & (F.col("label") == label)).alias(f"n{half}{label}") for half in (0, 1) for label in (0, 1)]
     )
     # Each letter with the letters before it; a space stands for either end of the word.
     letters = F.transform(
-        F.sequence(F.lit(2), F.length("word")), lambda end: F.substring("word", F.greatest(end - ORDER + 1, F.lit(1)), F.least(end, F.lit(ORDER)))
+        F.sequence(F.lit(2), F.length("word")),
+        lambda end: F.struct(
+            F.substring("word", F.greatest(end - ORDER + 1, F.lit(1)), F.least(end, F.lit(ORDER)) - 1).alias("context"),
+            F.substring("word", end, F.lit(1)).alias("letter"),
+        ),
     )
-    found = words.select(F.explode(letters).alias("x"), "half", "ordinary", "toxic").select(
-        F.explode(F.array("half", F.lit(WHOLE))).alias("model"), "x", "ordinary", "toxic"
-    )
-    return found.groupBy("model", "x").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    found = words.select(F.explode(letters).alias("x"), *COUNTS).groupBy("x.context", "x.letter")
+    return found.agg(*[F.sum(c).alias(c) for c in COUNTS])
+
+
+def shared_backoff(counts: DataFrame) -> DataFrame:
+    """A letter's chance after shorter contexts, for each expression that ``MIN_TEXTS`` texts hold.
+
+    Shorter expressions count by the different letters before them, in both
+    classes and halves together.
+    """
+    starts = F.sequence(F.lit(2), F.length("context") + 1)
+
+    def rest(start: Column) -> Column:
+        return F.substring("context", start, F.length("context")).alias("context")
+
+    shorter = F.transform(starts, lambda s: F.struct(F.substring("context", s - 1, F.lit(1)).alias("first"), rest(s)))
+    longer = counts.select("letter", F.explode(shorter).alias("end")).select("end.context", "letter", "end.first").distinct()
+    # A context has at most 256 letters after it, so each window is small.
+    after = Window.partitionBy("context")
+    follows = longer.groupBy("context", "letter").agg(F.count(F.lit(1)).alias("n"))
+    step = F.struct(F.length("context").alias("size"), "n", F.sum("n").over(after).alias("total"), F.count("n").over(after).alias("kinds"))
+    follows = follows.select("context", "letter", step.alias("step"))
+    kept = counts.where(sum(map(F.col, COUNTS)) >= MIN_TEXTS)
+    ends = kept.select(F.col("context").alias("whole"), "letter", F.explode(F.transform(starts, rest)).alias("context"))
+    chance = F.aggregate(F.sort_array(F.collect_list("step")), F.lit(1 / 256), lambda p, s: _discounted(s["n"], s["total"], s["kinds"], p))
+    return ends.join(follows, ["context", "letter"]).groupBy(F.col("whole").alias("context"), "letter").agg(chance.alias("backoff"))
 
 
 def expression_ratios(counts: DataFrame) -> DataFrame:
-    """Log-likelihood ratio, toxic against ordinary, of each expression that ``MIN_TEXTS`` texts hold."""
-    ordinary, toxic = F.col("ordinary"), F.col("toxic")
-    contexts = counts.groupBy("model", _without_last("x").alias("context")).agg(
-        *[F.sum(c).alias(f"{c}_total") for c in ("ordinary", "toxic")],
-        *[F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in ("ordinary", "toxic")],
-        F.count(F.lit(1)).alias("kinds"),
-    )
-    kept = counts.where(ordinary + toxic >= MIN_TEXTS).withColumn("context", _without_last("x")).join(contexts, ["model", "context"])
+    """Log-likelihood ratio, toxic against ordinary, of each expression that ``MIN_TEXTS`` texts of a model hold.
 
-    # Shorter expressions count by the different letters before them.
-    def endings(first: int, spare: int) -> Column:
-        return F.explode(F.transform(F.sequence(F.lit(first), F.length("x") - spare), lambda s: F.substring("x", s, F.length("x")))).alias("end")
+    Models 0 and 1 learn from either half of the sample, model ``WHOLE`` from both.
+    """
+    after = Window.partitionBy("context")
+    models = []
+    for model in (0, 1, WHOLE):
+        own = [F.col(f"n0{y}") + F.col(f"n1{y}") if model == WHOLE else F.col(f"n{model}{y}") for y in (0, 1)]
+        stats = [
+            F.struct(n.alias("n"), F.sum(n).over(after).alias("total"), F.count_if(n > 0).over(after).alias("kinds"))
+            for n in (*own, own[0] + own[1])
+        ]
+        models.append(F.struct(F.lit(model).alias("model"), *[x.alias(name) for x, name in zip(stats, ("ordinary", "toxic", "both"), strict=True)]))
+    rows = counts.select("context", "letter", F.array(*models).alias("models")).select(
+        "context", "letter", F.explode(F.filter("models", lambda m: m["both"]["n"] >= MIN_TEXTS)).alias("m")
+    )
 
-    longer = counts.select("model", endings(1, 1)).distinct()
-    follows = longer.groupBy("model", F.substring("end", F.lit(2), F.length("end")).alias("end")).agg(F.count(F.lit(1)).alias("n"))
-    after = follows.groupBy("model", _without_last("end").alias("before")).agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
-    follows = follows.withColumn("before", _without_last("end")).join(after, ["model", "before"])
-    steps = F.sort_array(F.collect_list(F.struct(F.length("end").alias("size"), "n", "total", "kinds")))
-    backoff = F.aggregate(steps, F.lit(1 / 256), lambda p, s: _discounted(s["n"], s["total"], s["kinds"], p))
-    backoff = kept.select("model", "x", endings(2, 0)).join(follows, ["model", "end"]).groupBy("model", "x").agg(backoff.alias("backoff"))
+    def chance(name: str, backoff: Column, prior: float = 0.0) -> Column:
+        return _discounted(*[F.col(f"m.{name}.{c}") for c in ("n", "total", "kinds")], backoff, prior)
 
-    shared = _discounted(ordinary + toxic, F.col("ordinary_total") + F.col("toxic_total"), F.col("kinds"), F.col("backoff"))
-    chances = [_discounted(F.col(c), F.col(f"{c}_total"), F.col(f"{c}_kinds"), F.col("shared"), PRIOR_TEXTS) for c in ("toxic", "ordinary")]
-    return kept.join(backoff, ["model", "x"]).withColumn("shared", shared).select("model", "x", "ordinary", F.log(chances[0] / chances[1]).alias("ratio"))
+    rows = rows.join(shared_backoff(counts), ["context", "letter"]).withColumn("shared", chance("both", F.col("backoff")))
+    ratio = F.log(chance("toxic", F.col("shared"), PRIOR_TEXTS) / chance("ordinary", F.col("shared"), PRIOR_TEXTS))
+    return rows.select("m.model", F.concat("context", "letter").alias("x"), F.col("m.ordinary.n").alias("ordinary"), ratio.alias("ratio"))
 
 
 class SpellingModels:
@@ -149,13 +175,12 @@ def spelling_models(sample: DataFrame) -> list[SpellingModels]:
     """
     counts = materialize(expression_counts(sample), "expression-counts")
     # Each word has one expression that ends it.
-    words = counts.where(F.substring("x", -1, 1) == F.lit(b" ")).groupBy("model").agg(F.sum("ordinary").alias("n")).collect()
-    words = {r["model"]: r["n"] for r in words}
+    words = counts.where(F.col("letter") == F.lit(b" ")).agg(F.sum("n00"), F.sum("n10"), F.sum(F.col("n00") + F.col("n10"))).first()
     rows, models = expression_ratios(counts).toArrow(), []
     for model in (0, 1, WHOLE):
         own = rows.filter(pc.equal(rows["model"], model))
         ratios = own["ratio"].to_numpy()
-        usual = fsum(ratios * own["ordinary"].to_numpy()) / max(1, words.get(model, 0))
+        usual = fsum(ratios * own["ordinary"].to_numpy()) / max(1, words[model] or 0)
         models.append(SpellingModels(dict(zip(own["x"].to_pylist(), ratios.tolist(), strict=True)), usual))
     return models
 

@@ -43,12 +43,15 @@ def test_toxicity_on_held_out_documents(spark, make_docs):
     assert all(0 <= r.score <= 0.3 for r in scored.where("doc_id >= 500").collect())
 
 
-def plain_kneser_ney(texts, labels):
-    """Log-likelihood ratios of all expressions, each count taken anew from all words."""
+def word_beginnings(texts, labels):
     padded = [(f" {w} ".encode(), y) for text, y in zip(texts, labels, strict=True) for w in {t.decode() for t in text}]
-    ends = [(w[:end], y) for w, y in padded for end in range(2, len(w) + 1)]
+    return [(w[:end], y) for w, y in padded for end in range(2, len(w) + 1)]
+
+
+def plain_kneser_ney(ends, everything):
+    """Log-likelihood ratios of all expressions, each count taken anew; ``everything`` is what backoff counts."""
     longest = [(w[-ORDER:], y) for w, y in ends]
-    letters = {w[-1:] for w, _ in ends}
+    letters = {w[-1:] for w, _ in everything}
 
     def discounted(count, context, letter, backoff, prior=0.0):
         counts = {x: count(context + x) for x in letters}
@@ -57,7 +60,7 @@ def plain_kneser_ney(texts, labels):
         return (max(counts[letter] - DISCOUNT, 0) + free * backoff) / total
 
     def followed(x):
-        return len({w[-len(x) - 1] for w, _ in ends if len(w) > len(x) and w.endswith(x)})
+        return len({w[-len(x) - 1] for w, _ in everything if len(w) > len(x) and w.endswith(x)})
 
     def shorter(x):
         return discounted(followed, x[:-1], x[-1:], shorter(x[1:])) if x else 1 / 256
@@ -77,12 +80,13 @@ def test_spelling_models_equal_counts_taken_one_by_one(spark):
     # Made-up insults: a long word counts to its last letter.
     texts += [[b"ab" * 30 + b"c", b"ba"]] * 6
     labels = [i % 3 == 0 for i in range(16)] + [1] * 6
-    expected = plain_kneser_ney(texts, labels)
+    everything = word_beginnings(texts, labels)
+    expected = plain_kneser_ney(everything, everything)
     rows = [(b" ".join(text).decode(), int(label), i % 2) for i, (text, label) in enumerate(zip(texts, labels, strict=True))]
     first, _, models = spelling_models(spark.createDataFrame(rows, "text string, label int, half int"))
     assert len(expected) >= 20 and models.ratio.keys() == expected.keys()
     assert all(isclose(models.ratio[x], r, rel_tol=1e-9, abs_tol=1e-12) for x, r in expected.items())
-    half = plain_kneser_ney(texts[::2], labels[::2])
+    half = plain_kneser_ney(word_beginnings(texts[::2], labels[::2]), everything)
     assert first.ratio.keys() == half.keys() and all(isclose(first.ratio[x], r, abs_tol=1e-9) for x, r in half.items())
     usual = [models.of_word(w) for text, label in zip(texts, labels, strict=True) if not label for w in set(text)]
     assert isclose(models.usual, sum(usual) / len(usual), abs_tol=1e-9)
