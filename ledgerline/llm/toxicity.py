@@ -143,15 +143,16 @@ class SpellingModels:
         word = b" " + word + b" "
         return sum(map(self.ratio.get, (word[max(0, end - ORDER) : end] for end in range(2, len(word) + 1)), repeat(0.0)))
 
-    def features(self, words: list[bytes]) -> np.ndarray:
+    def features(self, words: list[bytes], ratios: dict[bytes, float]) -> np.ndarray:
         """How far the mean ratio per word exceeds that of ordinary texts: in the highest passage and the whole text.
 
         Words that a text lacks to fill a passage count as ordinary, so very
-        short and empty texts show no excess.
+        short and empty texts show no excess. ``ratios`` collects the words'
+        ratios, for other texts of the same group.
         """
         if not words:
             return np.zeros(2)
-        ratios = {w: self.of_word(w) for w in set(words)}
+        ratios.update((w, self.of_word(w)) for w in set(words) - ratios.keys())
         total = np.concatenate([[0.0], np.cumsum([ratios[w] for w in words]) - self.usual * np.arange(1, len(words) + 1)])
         size = min(PASSAGE_WORDS, len(words))
         return np.array([(total[size:] - total[:-size]).max() / PASSAGE_WORDS, total[-1] / max(len(words), PASSAGE_WORDS)])
@@ -191,8 +192,8 @@ class ToxicityModel:
     def __init__(self, models: SpellingModels, weights: np.ndarray):
         self.models, self.weights = models, weights
 
-    def score(self, text: bytes) -> float:
-        z = self.models.features(_words(text)) @ self.weights[:2] + self.weights[2]
+    def score(self, text: bytes, ratios: dict[bytes, float]) -> float:
+        z = self.models.features(_words(text), ratios) @ self.weights[:2] + self.weights[2]
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
@@ -207,7 +208,9 @@ def fit_toxicity(sample: DataFrame, share: float) -> ToxicityModel:
     others = sample.sparkSession.sparkContext.broadcast(halves[::-1])
 
     def features(batch):
-        x = [others.value[half].features(_words(t)) for half, t in zip(batch["half"].to_pylist(), byte_values(batch["text"]), strict=True)]
+        ratios: tuple[dict, dict] = {}, {}
+        texts = zip(batch["half"].to_pylist(), byte_values(batch["text"]), strict=True)
+        x = [others.value[half].features(_words(t), ratios[half]) for half, t in texts]
         return {"passage": [a for a, _ in x], "all_words": [b for _, b in x]}
 
     seen = map_texts(sample, features, "passage double, all_words double", keep=("doc_id", "label"))
@@ -230,7 +233,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_P
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batch):
-        scores = [model.value.score(t) for t in byte_values(batch["text"])]
+        ratios: dict[bytes, float] = {}
+        scores = [model.value.score(t, ratios) for t in byte_values(batch["text"])]
         return {"score": scores, "predicted": [int(s >= THRESHOLD) for s in scores]}
 
     return map_texts(docs, score, "score double, predicted int")
