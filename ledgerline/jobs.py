@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, quality
-from ledgerline.plans import approx, cohorts, dashboard, geography, lateness, marketing, reports, rfm, sellers
+from ledgerline.plans import approx, cohorts, dashboard, fulfilment, geography, lateness, marketing, reports, rfm, sellers
 from ledgerline.session import materialize, new_run_folder
 from ledgerline.sources import csv as csv_io
 from ledgerline.sources import warehouse
@@ -132,6 +132,15 @@ def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_delivery_risk(m.orders, m.items, m.customers, m.products, m.sellers, m.geolocation)
 
 
+def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fulfilment.fulfilment_stage_times(Marketplace(spark, data_dir).orders)
+
+
+def overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = Marketplace(spark, data_dir)
+    return fulfilment.overdue_orders(m.orders, m.items, m.customers)
+
+
 def _category_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Marketplace(spark, data_dir)
     return marketing.category_purchases(m.orders, m.customers, m.items, m.products, m.translation)
