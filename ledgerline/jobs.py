@@ -25,7 +25,7 @@ from ledgerline.session import materialize, new_run_folder
 from ledgerline.sources import csv as csv_io
 from ledgerline.sources import warehouse
 from ledgerline.sources.marketplace import Marketplace
-from ledgerline.sources.raw import read_delivered, read_raw
+from ledgerline.sources.raw import FILE_ORDER, read_delivered, read_raw
 from ledgerline.sources.schemas import RAW_TABLES
 
 log = logging.getLogger("ledgerline")
@@ -158,6 +158,15 @@ def review_complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return marketing.review_complaint_words(Marketplace(spark, data_dir).reviews)
 
 
+# Warehouse updates -----------------------------------------------------------
+
+
+def upsert_orders(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Bring the orders table ``table`` up to date with delivered raw orders; the last row of an order counts."""
+    latest = [F.col(c).desc() for c in FILE_ORDER]
+    return warehouse.upsert_table(spark, cleaning.clean_orders(read_raw(spark, data_dir, "order_headers"), order_by=latest), table, ["order_id"])
+
+
 # Dashboard tables -----------------------------------------------------------
 
 

@@ -5,7 +5,8 @@
 length rule on all of them *before* writing any warehouse table, then loads
 parents before children with ``INSERT OVERWRITE``, so a re-run (also after a
 stop half-way) replaces the contents and ends with the same tables. ``append_table`` adds a batch to an
-existing table by column name and refuses keys that repeat.
+existing table by column name and refuses keys that repeat; ``upsert_table``
+also replaces rows that have changed.
 
 Tables are external Parquet tables under one location on shared storage,
 by default a ``warehouse`` folder under the session's ``spark.checkpoint.dir``.
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import quality
-from ledgerline.session import new_run_folder, scratch_root
+from ledgerline.session import materialize, new_run_folder, scratch_root
 from ledgerline.sources.schemas import (
     WAREHOUSE_KEYS,
     WAREHOUSE_REFERENCES,
@@ -133,6 +134,14 @@ def load_warehouse(
     return spark.createDataFrame(loaded, "table_name string, rows_loaded bigint")
 
 
+def _by_name(batch: DataFrame, target: DataFrame, table: str) -> DataFrame:
+    """The columns of ``target``, taken from ``batch`` by name and cast to their types."""
+    missing = [c for c in target.columns if c not in batch.columns]
+    if missing:
+        raise ValueError(f"batch lacks columns {missing} of {table}")
+    return batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema])
+
+
 def append_table(
     spark: SparkSession,
     batch: DataFrame,
@@ -147,11 +156,7 @@ def append_table(
     with at most ``batch_rows`` rows each.
     """
     target = spark.table(table)
-    cols = target.columns
-    missing = [c for c in cols if c not in batch.columns]
-    if missing:
-        raise ValueError(f"batch lacks columns {missing} of {table}")
-    rows = batch.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in cols])
+    rows = _by_name(batch, target, table)
     present = rows.join(target.select(*key).distinct(), list(key), "left_semi")
     clash = present.agg(F.count(F.lit(1)).alias("violations")).select(
         F.lit(table).alias("table_name"),
@@ -174,6 +179,34 @@ def append_table(
     return spark.table(table)
 
 
+def upsert_table(spark: SparkSession, batch: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
+    """Replace rows of the catalog table ``table`` that ``batch`` changes, and add those it lacks.
+
+    Returns the table's rows with ``change``: inserted, updated or unchanged;
+    two NULLs are equal. Rows that the batch does not name stay as they are.
+    The new state is written to a folder of its own, and only then does the table
+    point to it. A job that fails before, or for a NULL or repeated key, leaves the
+    table as it was. The former files stay for readers that still use them.
+    """
+    target = spark.table(table)
+    rows = materialize(_by_name(batch, target, table), "upsert_batch")
+    keys = list(key)
+    quality.enforce(quality.combine_reports([quality.check_not_null(rows, table, keys), quality.check_unique(rows, table, keys)]))
+    new, old = rows.select(*keys, F.struct("*").alias("new")), target.select(*keys, F.struct("*").alias("old"))
+    change = (
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("new").isNull() | F.col("new").eqNullSafe(F.col("old")), "unchanged")
+        .otherwise("updated")
+    )
+    merged = new.join(old, keys, "full").select(F.coalesce("new", "old").alias("row"), change.alias("change"))
+    # The table shows its declared columns only, so the files may hold the changes as well.
+    folder = new_run_folder(spark, "upserted")
+    merged.select("row.*", "change").write.parquet(folder)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+    return spark.read.parquet(folder)
+
+
 def append_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None,
                 batch_rows: int = APPEND_BATCH_ROWS) -> None:
     """Append to a table of an external database over JDBC in batches of ``batch_rows``."""
