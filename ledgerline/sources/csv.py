@@ -110,6 +110,7 @@ def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
     partners); NULLs compare equal.
     """
     cols = left.columns
-    only_left = left.select(*cols).exceptAll(right.select(*cols)).agg(F.count(F.lit(1)).alias("n"))
-    only_right = right.select(*cols).exceptAll(left.select(*cols)).agg(F.count(F.lit(1)).alias("n"))
-    return only_left.unionByName(only_right).agg(F.sum("n").cast("bigint").alias("differing_rows"))
+    # Both sides are grouped together, so each row is shuffled once at most.
+    sides = left.select(*cols, F.lit(1).alias("_side")).union(right.select(*cols, F.lit(-1).alias("_side")))
+    surplus = sides.groupBy(*cols).agg(F.abs(F.sum("_side")).alias("_surplus"))
+    return surplus.agg(F.coalesce(F.sum("_surplus"), F.lit(0)).cast("bigint").alias("differing_rows"))

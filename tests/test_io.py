@@ -160,3 +160,12 @@ def test_dashboard_files_hold_their_queries_rows(spark, workdir):
         assert multiset_difference(expected, back).collect()[0][0] == 0, name
     ordered = read_csv(spark, f"{workdir}/export/revenue_by_state.csv", jobs.revenue_by_state(spark, folder).schema)
     assert [r[0] for r in ordered.collect()] == [r[0] for r in jobs.revenue_by_state(spark, folder).collect()]
+
+
+def test_multiset_difference_shuffles_rows_once(spark):
+    left = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "x string")
+    right = spark.createDataFrame([("a",), ("b",), ("b",), (None,), ("c",)], "x string")
+    diff = multiset_difference(left, right)
+    assert diff.collect()[0][0] == 3
+    assert multiset_difference(left.limit(0), right.limit(0)).collect()[0][0] == 0
+    assert diff._jdf.queryExecution().sparkPlan().toString().count("Union") == 1
