@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import byte_values, map_texts
+from ledgerline.llm.batches import byte_values, map_texts, per_task
 from ledgerline.llm.labelled import held_out, labelled_sample
 from ledgerline.session import materialize
 
@@ -38,6 +38,8 @@ MIN_TEXTS = 5
 THRESHOLD = 0.3
 # Each half of the sample has a model for calibration; the last one learns from both.
 WHOLE = 2
+# Words whose ratios a task keeps for its next texts, some 30 MB.
+WORDS_KEPT = 200_000
 COUNTS = ("n00", "n01", "n10", "n11")
 
 # Letters, digits and non-ASCII characters make words; A-Z are lower-cased.
@@ -148,11 +150,12 @@ class SpellingModels:
 
         Words that a text lacks to fill a passage count as ordinary, so very
         short and empty texts show no excess. ``ratios`` collects the words'
-        ratios, for other texts of the same group.
+        ratios, for other texts.
         """
         if not words:
             return np.zeros(2)
-        ratios.update((w, self.of_word(w)) for w in set(words) - ratios.keys())
+        # Asked word by word: a difference of sets would walk through all of ``ratios`` for each text.
+        ratios.update([(w, self.of_word(w)) for w in set(words) if w not in ratios])
         total = np.concatenate([[0.0], np.cumsum([ratios[w] for w in words]) - self.usual * np.arange(1, len(words) + 1)])
         size = min(PASSAGE_WORDS, len(words))
         return np.array([(total[size:] - total[:-size]).max() / PASSAGE_WORDS, total[-1] / max(len(words), PASSAGE_WORDS)])
@@ -232,12 +235,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_P
     model = fit_toxicity(labelled_sample(docs, labels, "toxic", per_class), min(max(share, 0.01), 0.99))
     model = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batch):
+    def start():
         ratios: dict[bytes, float] = {}
-        scores = [model.value.score(t, ratios) for t in byte_values(batch["text"])]
-        return {"score": scores, "predicted": [int(s >= THRESHOLD) for s in scores]}
 
-    return map_texts(docs, score, "score double, predicted int")
+        def score(batch):
+            if len(ratios) > WORDS_KEPT:
+                ratios.clear()
+            scores = [model.value.score(t, ratios) for t in byte_values(batch["text"])]
+            return {"score": scores, "predicted": [int(s >= THRESHOLD) for s in scores]}
+
+        return score
+
+    return map_texts(docs, per_task(start), "score double, predicted int")
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.labelled import held_out, labelled_sample
 from ledgerline.llm.quality_neighbours import score_quality
-from ledgerline.llm.toxicity import DISCOUNT, MIN_TEXTS, ORDER, PRIOR_TEXTS, score_toxicity, spelling_models
+from ledgerline.llm.toxicity import DISCOUNT, MIN_TEXTS, ORDER, PRIOR_TEXTS, SpellingModels, score_toxicity, spelling_models
 
 LABELS = "doc_id long, quality int, toxic int"
 SYLLABLES = "ba de fi go lu ma ne po ri su ta vo".split()
@@ -120,3 +120,15 @@ def test_bounded_sample_keeps_long_texts(spark, make_docs):
     sizes = [len(r.text) for r in labelled_sample(docs, labels, "toxic", 200, 60_000).collect()]
     assert 50_000 < sum(sizes) <= 60_000
     assert 0.3 < sizes.count(1000) / len(sizes) < 0.7
+
+
+def test_known_words_are_not_walked_through_for_each_text():
+    class Ratios(dict):
+        def keys(self):
+            raise AssertionError("all known words were asked for")
+
+        __iter__ = keys
+
+    known = Ratios({b"ba": 1.0})
+    assert SpellingModels({b" f": 2.0}).features([b"ba", b"fi"], known).tolist() == [0.3, 0.3]
+    assert len(known) == 2
