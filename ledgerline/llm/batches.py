@@ -12,7 +12,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,6 +35,24 @@ def in_groups(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.Recor
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
             if end > start:
                 yield batch.slice(start, end - start)
+        # Let go before the next batch arrives, so that a task never holds two.
+        del batch
+
+
+def text_apart(docs: DataFrame) -> Column:
+    """The columns of ``docs`` as a struct ``row``, without the text column, which should travel beside it.
+
+    Texts then cross to Python once; ``whole_row`` puts them back. A text
+    column that is no string stays inside, as it is.
+    """
+    return F.struct(*[F.col(f"`{c}`") for c, kind in docs.dtypes if (c, kind) != ("text", "string")]).alias("row")
+
+
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as a struct ``row`` again, from those of ``text_apart`` and ``text``."""
+    return F.struct(
+        *[F.col("text") if (c, kind) == ("text", "string") else F.col(f"row.`{c}`") for c, kind in docs.dtypes]
+    ).alias("row")
 
 
 def map_texts(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str, text: str = "text", keep=None) -> DataFrame:
@@ -57,6 +76,7 @@ def map_texts(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str,
                 for f in types
             }
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+            del group, made, columns
 
     return df.mapInArrow(run, StructType([*carried, *added]))
 

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import byte_values, map_texts
+from ledgerline.llm.batches import byte_values, map_texts, text_apart, whole_row
 from ledgerline.session import materialize
 
 WINDOW_WORDS = 10
@@ -180,13 +180,12 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "spans",
     ``remove="spans"`` keeps every document and cuts the covered words out of
     its text.
     """
-    names = [f"`{c}`" for c in docs.columns]
-    wrapped = docs.select(F.struct(*names).alias("row"), F.col("text").cast("string").alias("text"))
+    wrapped = docs.select(text_apart(docs), F.col("text").cast("string").alias("text"))
     found = find_overlaps(wrapped, benchmark, window)
     if remove == "documents":
-        return found.where("n_hit = 0").select("row.*")
+        return found.where("n_hit = 0").select(whole_row(docs)).select("row.*")
     if remove == "spans":
-        return found.select(F.col("row").withField("text", F.col("clean_text")).alias("row")).select("row.*")
+        return found.select(whole_row(docs), "clean_text").select(F.col("row").withField("text", F.col("clean_text")).alias("row")).select("row.*")
     raise ValueError("remove is 'spans' or 'documents'")
 
 

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import byte_values, map_texts
+from ledgerline.llm.batches import byte_values, map_texts, text_apart, whole_row
 from ledgerline.llm.language_codes import language_code
 from ledgerline.session import materialize
 
@@ -83,11 +83,10 @@ def identify_languages(docs: DataFrame, declared: Column, host: Column, text: Co
     "und". In a corpus that declares no language at all there is nothing to
     judge by: all are "und", and texts with letters have NULL as confidence.
     """
-    text = F.col("text") if text is None else text
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    rows = docs.select(
-        F.struct(*columns).alias("row"), text.cast("string").alias("text"), language_code(declared).alias("declared"), F.lower(host).alias("host")
-    )
+    # The text column travels beside the row; a text made from other columns needs the whole row.
+    row = text_apart(docs) if text is None else F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    found_text = (F.col("text") if text is None else text).cast("string").alias("text")
+    rows = docs.select(row, found_text, language_code(declared).alias("declared"), F.lower(host).alias("host"))
     # As many as there are language codes at most, whatever the size of the corpus.
     total = {r[0]: r[1] for r in rows.where("declared is not null").groupBy("declared").count().collect()}
     languages = sorted(total)
@@ -129,7 +128,9 @@ def identify_languages(docs: DataFrame, declared: Column, host: Column, text: Co
 
     # Written out, so that its size is known: a small table is broadcast, a large one joined with skewed hosts split.
     hosts = materialize(host_counts(rows), "hosts")
-    return map_texts(rows.join(hosts, "host", "left"), identify, "language string, confidence double", keep=["row"])
+    keep = ["row", "text"] if text is None else ["row"]
+    found = map_texts(rows.join(hosts, "host", "left"), identify, "language string, confidence double", keep=keep)
+    return found.select(whole_row(docs) if text is None else "row", "language", "confidence")
 
 
 def _kept() -> Column:

@@ -84,7 +84,7 @@ def with_signatures(docs: DataFrame) -> DataFrame:
         }
 
     added = "n_shingles long, set_hash string, left_bands array<long>, right_bands array<long>"
-    return map_texts(docs, sign, added).drop("text")
+    return map_texts(docs, sign, added, keep=[c for c in docs.columns if c != "text"])
 
 
 def connected(links: DataFrame) -> DataFrame:

@@ -67,11 +67,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def with_token_ids(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = END_ID) -> DataFrame:
+def with_token_ids(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = END_ID, keep=None) -> DataFrame:
     """Add ``ids``: the text's token ids and ``end_id``, as little-endian unsigned 32-bit numbers.
 
     A NULL text counts as empty and gives ``end_id`` alone. An input column
-    named ``ids`` is replaced.
+    named ``ids`` is replaced. ``keep`` names the columns to carry along, all
+    by default.
     """
     with open(tokenizer_path or default_tokenizer(), encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -82,7 +83,7 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str | None = None, end_id: i
         encoder = shared_encoder(definition.value)
         return {"ids": [encoder.encode(t or "") + end for t in batch["text"].to_pylist()]}
 
-    return map_texts(docs, encode, "ids binary")
+    return map_texts(docs, encode, "ids binary", keep=keep)
 
 
 def cut_pieces(tokens: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -186,7 +187,7 @@ def training_sequences(docs: DataFrame, tokenizer_path: str | None = None, capac
     Returns sequence_id, n_tokens, doc_ids (of its pieces, in order), lengths
     (of those pieces) and ids (little-endian unsigned 32-bit numbers).
     """
-    tokens = with_token_ids(docs.select("doc_id", "text"), tokenizer_path)
+    tokens = with_token_ids(docs.select("doc_id", "text"), tokenizer_path, keep=["doc_id"])
     pieces = materialize(cut_pieces(tokens, capacity), "pieces")
     # A full piece is a sequence by itself and stays where it is; these sequences count down from -1.
     full = pieces.where(F.col("length") == capacity).select(
@@ -211,7 +212,7 @@ def training_sequences(docs: DataFrame, tokenizer_path: str | None = None, capac
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the packed sequences, with a checksum of its ids."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    pieces = cut_pieces(with_token_ids(docs)).select(
+    pieces = cut_pieces(with_token_ids(docs, keep=["doc_id"])).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
     )
     return pack(materialize(pieces, "pieces"))
