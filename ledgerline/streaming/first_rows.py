@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,29 +66,26 @@ class FirstRowAppender:
         self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # Each step reads the few columns it needs from the source again, which is cheaper than caching whole rows.
         spark = batch.sparkSession
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if self.required:
-                quality.enforce(quality.check_not_null(batch, self.table, self.required))
-            cleaned = self.clean(batch)
-            existing = read_table_or_none(spark, self.target)
-            if self.buckets:
-                rows = cleaned.withColumn(BUCKET, key_bucket(self.key, self.buckets))
-                keys = [BUCKET, *self.key]
-                if existing is not None:
-                    # At most one value per bucket comes back: a bounded list
-                    # that prunes the target's partitions before the anti join.
-                    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-                    existing = existing.where(F.col(BUCKET).isin(touched))
-            else:
-                rows, keys = cleaned, self.key
-            new_rows = rows if existing is None else rows.join(existing.select(*keys), keys, "left_anti")
-            writer = new_rows.write.mode("append")
-            (writer.partitionBy(BUCKET) if self.buckets else writer).parquet(self.target)
-            if self.on_batch is not None:
-                # All keys of the batch, new or not: a replayed batch finds its
-                # keys already appended but still refreshes what depends on them.
-                self.on_batch(cleaned)
-        finally:
-            batch.unpersist()
+        if self.required:
+            quality.enforce(quality.check_not_null(batch, self.table, self.required))
+        cleaned = self.clean(batch)
+        existing = read_table_or_none(spark, self.target)
+        if self.buckets:
+            rows = cleaned.withColumn(BUCKET, key_bucket(self.key, self.buckets))
+            keys = [BUCKET, *self.key]
+            if existing is not None:
+                # At most one value per bucket comes back: a bounded list
+                # that prunes the target's partitions before the anti join.
+                touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+                existing = existing.where(F.col(BUCKET).isin(touched))
+        else:
+            rows, keys = cleaned, self.key
+        new_rows = rows if existing is None else rows.join(existing.select(*keys), keys, "left_anti")
+        writer = new_rows.write.mode("append")
+        (writer.partitionBy(BUCKET) if self.buckets else writer).parquet(self.target)
+        if self.on_batch is not None:
+            # All keys of the batch, new or not: a replayed batch finds its
+            # keys already appended but still refreshes what depends on them.
+            self.on_batch(cleaned)

@@ -15,7 +15,8 @@ its order is kept in the cleaned items and counted when the order arrives,
 because the order's batch then refreshes that month. Only the touched months
 are recomputed, and the purchase-time filter reaches the Parquet scan of the
 cleaned orders. The handlers of the three streams run on driver threads and
-refresh the result one at a time.
+refresh the result one at a time. A refresh covers all batches written before
+it began, so batches that waited for the same turn share one.
 """
 
 from __future__ import annotations
@@ -58,6 +59,9 @@ class MonthlyRevenueStream:
         self.max_files = max_files_per_trigger
         self.result_dir = f"{self.state_dir}/monthly_revenue"
         self._lock = threading.Lock()
+        # Months that batches have changed since the last refresh began.
+        self._changed: set[dt.datetime] = set()
+        self._changed_lock = threading.Lock()
 
     def table_dir(self, table: str) -> str:
         return f"{self.state_dir}/clean/{table}"
@@ -114,10 +118,24 @@ class MonthlyRevenueStream:
         # A new snapshot next to the previous ones; readers take the latest.
         write_snapshot(merged.orderBy("order_month"), self.result_dir, 0 if version is None else version + 1)
 
+    def _refresh_changed(self) -> None:
+        """Refresh the months of all batches that wait; those that a failed refresh took wait on."""
+        with self._changed_lock:
+            months, self._changed = self._changed, set()
+        try:
+            self._refresh(sorted(months))
+        except BaseException:
+            with self._changed_lock:
+                self._changed |= months
+            raise
+
     def _on_batch(self, table: str):
         def handle(rows: DataFrame) -> None:
+            months = self._touched_months(table, rows)
+            with self._changed_lock:
+                self._changed.update(months)
             with self._lock:
-                self._refresh(self._touched_months(table, rows))
+                self._refresh_changed()
 
         return handle
 

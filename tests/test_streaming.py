@@ -5,6 +5,9 @@ Every table here is built by the test; ids are short made-up strings.
 
 from __future__ import annotations
 
+import datetime as dt
+import threading
+import time
 from pathlib import Path
 
 import pytest
@@ -135,3 +138,30 @@ def test_monthly_revenue_stream_counts_late_rows(spark, workdir):
     expected = jobs.monthly_revenue(spark, batch_dir)
     assert expected.count() == 2
     assert not same(job.result(), expected)
+
+
+def test_waiting_batches_share_a_refresh(spark, workdir, monkeypatch):
+    job = MonthlyRevenueStream(spark, "orders", "items", "buyers", workdir)
+    months, refreshed = [dt.datetime(2017, m, 1) for m in (1, 2)], []
+    fail = [True]
+
+    def refresh(changed):
+        if changed and fail.pop() if fail else False:
+            raise RuntimeError("made up for the test")
+        refreshed.extend([changed] if changed else [])
+
+    monkeypatch.setattr(job, "_refresh", refresh)
+    monkeypatch.setattr(job, "_touched_months", lambda table, rows: [months[rows]])
+    with pytest.raises(RuntimeError):
+        job._on_batch("order_items")(0)
+    with job._lock:
+        waiting = [threading.Thread(target=job._on_batch(t), args=(1,)) for t in ("order_headers", "buyers")]
+        for t in waiting:
+            t.start()
+        while months[1] not in job._changed:
+            time.sleep(0.01)
+        time.sleep(0.1)
+    for t in waiting:
+        t.join()
+    # The month of the failed refresh is made up for as well.
+    assert refreshed == [months]
